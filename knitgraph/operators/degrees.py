@@ -12,16 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def degrees(edges: DataFrame) -> DataFrame:
+def degrees(edges: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """``(vertex, degree)``: endpoint occurrences per vertex.
 
     It does not clean: over raw rows a repeated edge counts again and a loop credits
     its vertex twice.  Counting is a partial aggregate, so a hub vertex costs one row
-    per map task before the shuffle.
+    per map task before the shuffle.  ``by`` names key columns of independent graphs
+    held in one table (such as one graph per day); they are kept in front.
     """
     ends = [c for c in ("u", "v") if c in edges.columns] or ["src", "dst"]
-    return (edges.select(F.explode(F.array(*ends)).alias("vertex"))
-            .groupBy("vertex").agg(F.count(F.lit(1)).alias("degree")))
+    return (edges.select(*by, F.explode(F.array(*ends)).alias("vertex"))
+            .groupBy(*by, "vertex").agg(F.count(F.lit(1)).alias("degree")))
 
 
 def edge_count(degree_table: DataFrame) -> DataFrame:
@@ -34,16 +35,17 @@ def count_rows(df: DataFrame, name: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).cast("bigint").alias(name))
 
 
-def attach_degrees(edges: DataFrame, degree_table: DataFrame) -> DataFrame:
+def attach_degrees(edges: DataFrame, degree_table: DataFrame,
+                   by: tuple[str, ...] = ()) -> DataFrame:
     """``(u, v, u_degree, v_degree)``: both endpoint degrees on every edge.
 
     Two shuffled equi-joins; the degree table grows with the graph, so no broadcast is
     forced (adaptive execution may still pick one once the real size is known).
     """
-    du = degree_table.select(F.col("vertex").alias("u"), F.col("degree").alias("u_degree"))
-    dv = degree_table.select(F.col("vertex").alias("v"), F.col("degree").alias("v_degree"))
-    return (edges.select("u", "v").join(du, "u").join(dv, "v")
-            .select("u", "v", "u_degree", "v_degree"))
+    du = degree_table.select(*by, F.col("vertex").alias("u"), F.col("degree").alias("u_degree"))
+    dv = degree_table.select(*by, F.col("vertex").alias("v"), F.col("degree").alias("v_degree"))
+    return (edges.select(*by, "u", "v").join(du, [*by, "u"]).join(dv, [*by, "v"])
+            .select(*by, "u", "v", "u_degree", "v_degree"))
 
 
 def ranks_below(x: Column, dx: Column, y: Column, dy: Column) -> Column:
@@ -51,7 +53,8 @@ def ranks_below(x: Column, dx: Column, y: Column, dy: Column) -> Column:
     return (dx < dy) | ((dx == dy) & (x < y))
 
 
-def orient_by_degree(edge_degrees: DataFrame, keep_degree: bool = False) -> DataFrame:
+def orient_by_degree(edge_degrees: DataFrame, keep_degree: bool = False,
+                     by: tuple[str, ...] = ()) -> DataFrame:
     """``(src, dst)``: every edge pointed from its lower- to its higher-ranked end.
 
     With ``keep_degree`` the degree of ``dst`` is kept as ``dst_degree``.
@@ -59,7 +62,7 @@ def orient_by_degree(edge_degrees: DataFrame, keep_degree: bool = False) -> Data
     u, v = F.col("u"), F.col("v")
     ud, vd = F.col("u_degree"), F.col("v_degree")
     keep = ranks_below(u, ud, v, vd)
-    cols = [F.when(keep, u).otherwise(v).alias("src"),
+    cols = [*by, F.when(keep, u).otherwise(v).alias("src"),
             F.when(keep, v).otherwise(u).alias("dst")]
     if keep_degree:
         cols.append(F.when(keep, vd).otherwise(ud).alias("dst_degree"))
@@ -67,11 +70,11 @@ def orient_by_degree(edge_degrees: DataFrame, keep_degree: bool = False) -> Data
 
 
 def oriented_edges(edges: DataFrame, degree_table: DataFrame | None = None,
-                   keep_degree: bool = False) -> DataFrame:
+                   keep_degree: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
     """Degree-ordered edges straight from Edges."""
     if degree_table is None:
-        degree_table = degrees(edges)
-    return orient_by_degree(attach_degrees(edges, degree_table), keep_degree)
+        degree_table = degrees(edges, by)
+    return orient_by_degree(attach_degrees(edges, degree_table, by), keep_degree, by)
 
 
 def adjacency_lists(oriented: DataFrame) -> DataFrame:
@@ -81,12 +84,13 @@ def adjacency_lists(oriented: DataFrame) -> DataFrame:
             .withColumnRenamed("src", "vertex"))
 
 
-def ranked_adjacency(edges: DataFrame, degree_table: DataFrame | None = None) -> DataFrame:
+def ranked_adjacency(edges: DataFrame, degree_table: DataFrame | None = None,
+                     by: tuple[str, ...] = ()) -> DataFrame:
     """``(vertex, out)``: out-neighbours of each vertex in ascending rank order."""
-    oriented = oriented_edges(edges, degree_table, keep_degree=True)
-    return (oriented.groupBy("src")
+    oriented = oriented_edges(edges, degree_table, keep_degree=True, by=by)
+    return (oriented.groupBy(*by, "src")
             .agg(F.sort_array(F.collect_list(F.struct("dst_degree", "dst"))).alias("out"))
-            .select(F.col("src").alias("vertex"),
+            .select(*by, F.col("src").alias("vertex"),
                     F.transform("out", lambda s: s["dst"]).alias("out")))
 
 

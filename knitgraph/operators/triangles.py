@@ -20,21 +20,23 @@ def _middle(a: Column, b: Column, c: Column) -> Column:
     return F.greatest(F.least(a, b), F.least(F.greatest(a, b), c))
 
 
-def closing_sets(edges: DataFrame, degree_table: DataFrame | None = None) -> DataFrame:
+def closing_sets(edges: DataFrame, degree_table: DataFrame | None = None,
+                 by: tuple[str, ...] = ()) -> DataFrame:
     """``(low, mid, tops)``: for each oriented edge low->mid, the vertices closing it.
 
     ``tops`` holds every ``c`` ranked above ``mid`` adjacent to both; rows with an empty
-    set are dropped.  Every triangle appears exactly once as ``(low, mid, c)``.
+    set are dropped.  Every triangle appears exactly once as ``(low, mid, c)``.  ``by``
+    names key columns of independent graphs held in one table.
     """
-    adj = ranked_adjacency(edges, degree_table)
-    paths = (adj.select("vertex", "out", F.posexplode("out").alias("pos", "mid"))
-             .select(F.col("vertex").alias("low"), "mid",
+    adj = ranked_adjacency(edges, degree_table, by)
+    paths = (adj.select(*by, "vertex", "out", F.posexplode("out").alias("pos", "mid"))
+             .select(*by, F.col("vertex").alias("low"), "mid",
                      F.slice("out", F.col("pos") + 2,
                              F.size("out") - F.col("pos") - 1).alias("later"))
              .where(F.size("later") > 0))
-    mid_out = adj.select(F.col("vertex").alias("mid"), F.col("out").alias("mid_out"))
-    return (paths.join(mid_out, "mid")
-            .select("low", "mid", F.array_intersect("later", "mid_out").alias("tops"))
+    mid_out = adj.select(*by, F.col("vertex").alias("mid"), F.col("out").alias("mid_out"))
+    return (paths.join(mid_out, [*by, "mid"])
+            .select(*by, "low", "mid", F.array_intersect("later", "mid_out").alias("tops"))
             .where(F.size("tops") > 0))
 
 
@@ -48,20 +50,21 @@ def list_triangles(edges: DataFrame, degree_table: DataFrame | None = None) -> D
                       F.least(a, b, c).alias("center"))
 
 
-def vertex_triangles(edges: DataFrame, degree_table: DataFrame | None = None) -> DataFrame:
+def vertex_triangles(edges: DataFrame, degree_table: DataFrame | None = None,
+                     by: tuple[str, ...] = ()) -> DataFrame:
     """``(vertex, triangles)`` for vertices in at least one triangle.
 
     Credits come straight from the closing sets: the two lower corners get the set size
     at once, only the top corners are exploded, and the sum is a partial aggregate.
     """
-    sets = closing_sets(edges, degree_table)
+    sets = closing_sets(edges, degree_table, by)
     n = F.size("tops").cast("bigint")
     credits = F.concat(
         F.array(F.struct(F.col("low").alias("vertex"), n.alias("t")),
                 F.struct(F.col("mid").alias("vertex"), n.alias("t"))),
         F.transform("tops", lambda x: F.struct(x.alias("vertex"), F.lit(1).cast("bigint").alias("t"))))
-    return (sets.select(F.explode(credits).alias("c"))
-            .groupBy(F.col("c.vertex").alias("vertex"))
+    return (sets.select(*by, F.explode(credits).alias("c"))
+            .groupBy(*by, F.col("c.vertex").alias("vertex"))
             .agg(F.sum("c.t").alias("triangles")))
 
 
@@ -71,10 +74,14 @@ def triangles_per_vertex(triangles: DataFrame) -> DataFrame:
             .groupBy("vertex").agg(F.count(F.lit(1)).alias("triangles")))
 
 
-def triangle_total(edges: DataFrame, degree_table: DataFrame | None = None) -> DataFrame:
-    """One row ``triangles``: the number of triangles, 0 when there are none."""
-    sets = closing_sets(edges, degree_table)
-    return sets.agg(F.coalesce(F.sum(F.size("tops")), F.lit(0)).cast("bigint").alias("triangles"))
+def triangle_total(edges: DataFrame, degree_table: DataFrame | None = None,
+                   by: tuple[str, ...] = ()) -> DataFrame:
+    """One row ``triangles``: the number of triangles, 0 when there are none.
+
+    With ``by``, one row per key that has at least one triangle.
+    """
+    sets = closing_sets(edges, degree_table, by)
+    return sets.groupBy(*by).agg(F.coalesce(F.sum(F.size("tops")), F.lit(0)).cast("bigint").alias("triangles"))
 
 
 def triangle_count(triangles: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Each ``sql/<job>.sql`` file states what the job of the same name returns, in plain SQL
 over the stored tables.  A file that starts with ``-- standalone`` is a complete
-statement; every other file is a final SELECT over the shared definitions in
+statement; one that starts with ``-- prelude: NAME`` is a final SELECT over the shared
+definitions in ``sql/NAME_prelude.sql``; every other file builds on
 ``sql/edge_graph_prelude.sql``.  Tests run both and compare the rows.
 """
 
@@ -11,17 +12,21 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
-PRELUDE = "edge_graph_prelude.sql"
+DEFAULT_PRELUDE = "edge_graph"
 
 
 def reference_sql(name: str) -> str:
     """The complete statement for job ``name``."""
     text = (SQL_DIR / f"{name}.sql").read_text()
-    if text.lstrip().startswith("-- standalone"):
+    first = text.lstrip().splitlines()[0] if text.strip() else ""
+    if first.startswith("-- standalone"):
         return text
-    return (SQL_DIR / PRELUDE).read_text() + "\n" + text
+    prelude = DEFAULT_PRELUDE
+    if first.startswith("-- prelude:"):
+        prelude = first.split(":", 1)[1].strip()
+    return (SQL_DIR / f"{prelude}_prelude.sql").read_text() + "\n" + text
 
 
 def available() -> list[str]:
     """Names of all jobs that have reference SQL."""
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.name != PRELUDE)
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.endswith("_prelude"))
