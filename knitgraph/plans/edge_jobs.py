@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from knitgraph.operators import clustering as C
 from knitgraph.operators import degrees as D
+from knitgraph.operators import directed as DI
 from knitgraph.operators import edges as E
 from knitgraph.operators import triangles as TR
 from knitgraph.operators import wedges as W
@@ -338,3 +339,18 @@ def close_stored_wedges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored id-ordered wedges closed against the edges: one row per triangle."""
     wedges = id_ordered_wedges(spark, data_dir)
     return W.close_wedges(wedges, clean_graph(spark, data_dir))
+
+
+# ---------------------------------------------------------------- direction as given
+
+
+def reciprocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return DI.reciprocity(E.directed_arcs(raw_edges(spark, data_dir)))
+
+
+def in_out_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    return DI.in_out_degrees(E.directed_arcs(raw_edges(spark, data_dir)))
+
+
+def directed_triad_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    return DI.triad_census(E.directed_arcs(raw_edges(spark, data_dir)))
