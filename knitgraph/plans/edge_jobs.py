@@ -18,6 +18,7 @@ from knitgraph.operators import edges as E
 from knitgraph.operators import triangles as TR
 from knitgraph.operators import wedges as W
 from knitgraph.operators.combine import side_by_side
+from knitgraph.plans.incremental import load_files
 from knitgraph.plans.tables import clean_graph, edge_lines, raw_edges
 from knitgraph.sources import edge_text, tsv
 from knitgraph.session import fresh_dir
@@ -354,3 +355,8 @@ def in_out_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def directed_triad_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return DI.triad_census(E.directed_arcs(raw_edges(spark, data_dir)))
+
+
+def incremental_edge_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the edge-list files one by one into a stored table; see ``plans.incremental``."""
+    return load_files(spark, edge_lines(spark, data_dir), fresh_dir(spark, "edge-table"))
