@@ -52,8 +52,11 @@ def line_parts(line: Column, prefixes=COMMENT_PREFIXES) -> list[Column]:
     lines; reason is set for malformed lines ('one_token', 'out_of_range' or
     'not_integer').
     """
-    t1 = first_token(line)
-    t2 = second_token(line)
+    return token_parts(first_token(line), second_token(line), prefixes)
+
+
+def token_parts(t1: Column, t2: Column, prefixes=COMMENT_PREFIXES) -> list[Column]:
+    """``line_parts`` from the first two tokens of a line ('' where absent)."""
     src = to_id(t1)
     dst = to_id(t2)
     both_digits = is_signed_digits(t1) & is_signed_digits(t2)

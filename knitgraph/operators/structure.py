@@ -148,11 +148,15 @@ def truss_numbers(edges: DataFrame, triangles: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- ranks and hops
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
+             rounds_per_check: int = 5) -> DataFrame:
     """``(vertex, rank)``: PageRank of the undirected graph, ranks summing to 1.
 
-    Power iteration from the degree distribution (the exact answer without teleport)
-    until the largest relative change of any rank falls below ``tol``.
+    Power iteration from the degree distribution (the exact answer without teleport).
+    Every ``rounds_per_check`` rounds the ranks are checkpointed and compared with the
+    previous checkpoint; the loop stops when no rank moved by more than ``tol``
+    relative over those rounds, which bounds the remaining error by about
+    tol * damping / (1 - damping).
     """
     deg = degrees(edges)
     n = deg.count()
@@ -165,10 +169,13 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9) -> Data
     rank = _cut(deg.select("vertex", (F.col("degree") / F.lit(two_m)).alias("rank")))
     base = (1.0 - damping) / n
     while True:
-        contrib = (weighted.join(rank.select(F.col("vertex").alias("x"), "rank"), "x")
-                   .groupBy(F.col("y").alias("vertex"))
-                   .agg(F.sum(F.col("rank") * F.col("w")).alias("s")))
-        nxt = _cut(contrib.select("vertex", (F.lit(base) + F.lit(damping) * F.col("s")).alias("rank")))
+        nxt = rank
+        for _ in range(rounds_per_check):
+            contrib = (weighted.join(nxt.select(F.col("vertex").alias("x"), "rank"), "x")
+                       .groupBy(F.col("y").alias("vertex"))
+                       .agg(F.sum(F.col("rank") * F.col("w")).alias("s")))
+            nxt = contrib.select("vertex", (F.lit(base) + F.lit(damping) * F.col("s")).alias("rank"))
+        nxt = _cut(nxt)
         change = (nxt.join(rank.withColumnRenamed("rank", "old"), "vertex")
                   .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0])
         rank = nxt

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knitgraph.functions.text import COMMENT_PREFIXES, first_token, is_comment_token, line_parts
+from knitgraph.functions.text import (COMMENT_PREFIXES, first_token, is_comment_token,
+                                     second_token, token_parts)
 
 ON_MALFORMED = ("quarantine", "fail")
 
@@ -30,8 +31,16 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def classify_lines(lines: DataFrame, prefixes=COMMENT_PREFIXES) -> DataFrame:
-    """Add columns kind, src, dst and reason to every line (see ``line_parts``)."""
-    return lines.select("*", *line_parts(F.col("line"), prefixes))
+    """Add columns kind, src, dst and reason to every line (see ``line_parts``).
+
+    The two leading tokens are cut once per line inside a one-row ``inline``: the
+    optimizer cannot push later filters through it, so the patterns are not evaluated
+    again inside every condition that uses the tokens.
+    """
+    line = F.col("line")
+    cut = lines.select("*", F.inline(F.array(F.struct(first_token(line).alias("_t1"),
+                                                       second_token(line).alias("_t2")))))
+    return (cut.select(*lines.columns, *token_parts(F.col("_t1"), F.col("_t2"), prefixes)))
 
 
 def _fail_on(kind: Column, line_id: Column) -> Column:
