@@ -59,10 +59,12 @@ def read_edge_list(lines: DataFrame, on_malformed: str = "quarantine") -> DataFr
     if on_malformed not in ON_MALFORMED:
         raise ValueError(f"on_malformed must be one of {ON_MALFORMED}")
     parts = classify_lines(lines.select("line_id", "line"))
+    keep = F.col("kind") == "edge"
     if on_malformed == "fail":
-        parts = parts.where(_fail_on(F.col("kind"), F.col("line_id")).isNull())
-    return (parts.where(F.col("kind") == "edge")
-            .select("line_id", "src", "dst"))
+        # One expression, so the optimizer cannot test the edge class first and skip
+        # the error for malformed lines.
+        keep = _fail_on(F.col("kind"), F.col("line_id")).otherwise(keep)
+    return parts.where(keep).select("line_id", "src", "dst")
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
