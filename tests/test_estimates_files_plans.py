@@ -6,7 +6,6 @@ import tempfile
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from knitgraph.operators import degrees as D
 from knitgraph.operators import estimates as X
