@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -25,11 +27,19 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+# How byte-level vocabularies write bytes: visible Latin-1 characters stand for themselves,
+# the other bytes are numbered from 256 on.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_LETTERS = dict(zip([b for b in range(256) if b not in _VISIBLE], range(256, 512)))
+
+
 class WordEncoder:
-    """Encodes whole texts with a tokenizer that drops white space between words.
+    """Encodes whole texts with a lower-casing byte-level tokenizer that drops white space.
 
     Such a tokenizer never joins characters across a space or line end, so each different
-    word is encoded once and its ids are reused.
+    word is encoded once and its ids are reused.  A full stop or comma after a letter is a
+    word of its own.  A plain word, letters only, goes straight to the merge table; all else
+    goes through the whole tokenizer.
     """
 
     def __init__(self, tokenizer_path: str):
@@ -38,15 +48,30 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.known: dict[str, bytes] = {"": b""}
 
+    def _encode_new(self, words: list[str]) -> None:
+        known, merge, split, others = self.known, self.tokenizer.model.tokenize, [], {".", ","}
+        for word in words:
+            stem, end = (word[:-1], word[-1]) if word[-1] in ".," and word[-2:-1].isalpha() else (word, "")
+            low = stem.lower()
+            if not stem.isalpha() or len(low) != len(stem) or "\u03a3" in stem or not is_normalized("NFC", stem):
+                low = stem
+                others.add(stem)
+            elif low not in known:
+                known[low] = array("I", [t.id for t in merge(low.encode().decode("latin-1").translate(_BYTE_LETTERS))]).tobytes()
+            split.append((word, low, end))
+        others = [word for word in others if word not in known]
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            known[word] = array("I", found.ids).tobytes()
+        for word, stem, end in split:
+            known[word] = known[stem] + known[end]
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text."""
+        """32-bit ids of each text in the machine's byte order."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > _WORDS_KEPT:
             self.known = {"": b""}
         known = self.known
-        new = [word for word in set().union(*split) if word not in known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            known[word] = np.array(found.ids, "<u4").tobytes()
+        self._encode_new([word for word in set().union(*split) if word not in known])
         return [b"".join([known[word] for word in words]) for words in split]
 
 
@@ -60,13 +85,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     is written: only text is shuffled.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(tokenizer_path), np.array([end_id], "<u4").tobytes()
+        encoder, end = WordEncoder(tokenizer_path), array("I", [end_id]).tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 ids = [tokens + end for tokens in encoder.encode([t or "" for t in part.column(1).to_pylist()])]
                 offsets = np.concatenate([[0], np.cumsum([len(i) // 4 for i in ids])]).astype(np.int32)
-                tokens = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(ids), "<i4")))
+                tokens = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(ids), np.int32)))
                 yield pa.RecordBatch.from_arrays([part.column(0), tokens], ["doc_id", "tokens"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
