@@ -40,12 +40,20 @@ def attach_degrees(edges: DataFrame, degree_table: DataFrame,
     """``(u, v, u_degree, v_degree)``: both endpoint degrees on every edge.
 
     Two shuffled equi-joins; the degree table grows with the graph, so no broadcast is
-    forced (adaptive execution may still pick one once the real size is known).
+    forced (adaptive execution may still pick one once the real size is known).  A hub's
+    edges share one key.  Adaptive execution splits such a key only where both sides are
+    shuffled for the join, and a degree table fresh from its aggregate is not; a second key
+    that always agrees makes it so.
     """
-    du = degree_table.select(*by, F.col("vertex").alias("u"), F.col("degree").alias("u_degree"))
-    dv = degree_table.select(*by, F.col("vertex").alias("v"), F.col("degree").alias("v_degree"))
-    return (edges.select(*by, "u", "v").join(du, [*by, "u"]).join(dv, [*by, "v"])
-            .select(*by, "u", "v", "u_degree", "v_degree"))
+    def agrees(vertex: str) -> Column:
+        return F.pmod(F.col(vertex), F.lit(1)).alias("split")
+
+    def side(end: str) -> DataFrame:
+        return degree_table.select(*by, F.col("vertex").alias(end), F.col("degree").alias(f"{end}_degree"), agrees("vertex"))
+
+    with_u = edges.select(*by, "u", "v", agrees("u")).join(side("u"), [*by, "u", "split"])
+    with_v = with_u.select(*by, "u", "v", "u_degree", agrees("v")).join(side("v"), [*by, "v", "split"])
+    return with_v.select(*by, "u", "v", "u_degree", "v_degree")
 
 
 def ranks_below(x: Column, dx: Column, y: Column, dy: Column) -> Column:

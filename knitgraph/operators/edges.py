@@ -35,7 +35,9 @@ def dedupe_edges(pairs: DataFrame) -> DataFrame:
 
 def simplify_graph(raw: DataFrame) -> DataFrame:
     """The simple undirected graph of raw edges: no loops, ``u < v``, no repeats."""
-    return dedupe_edges(canonicalize_edges(drop_self_loops(raw)))
+    # Joins add a non-null test to the side that needs one; stated here for all of them, the
+    # graph's plan is the same everywhere and the raw lines are parsed once.
+    return dedupe_edges(canonicalize_edges(drop_self_loops(raw)).where("u IS NOT NULL AND v IS NOT NULL"))
 
 
 def directed_arcs(raw: DataFrame) -> DataFrame:

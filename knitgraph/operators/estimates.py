@@ -1,9 +1,8 @@
 """Estimates for graphs too large to count exactly, each in one distributed pass.
 
 Sampling is by a seeded 64-bit hash of the sampled item, so reruns repeat and every
-task decides alone, with no driver-side sample.  Sampling rates follow from a target
-sample size: a graph smaller than the target is counted exactly, a larger one is
-sampled just enough.
+task decides alone, with no driver-side sample.  Each estimate has one sampling share
+that holds for graphs of every size.
 """
 
 from __future__ import annotations
@@ -27,10 +26,6 @@ def keep(p: float, *cols, seed: int = SEED) -> Column:
     return (h + _SCALE) / (2 * _SCALE) < F.lit(p)
 
 
-def rate_for(total: int, target: int) -> float:
-    return 1.0 if total <= target else target / total
-
-
 def vertex_count(raw: DataFrame, relative_sd: float = 0.005) -> DataFrame:
     """One row ``vertices_estimate``: HyperLogLog++ over the ends of non-loop raw edges.
 
@@ -63,15 +58,13 @@ def heavy_hitters(degree_table: DataFrame, phi: float = 0.001, eps: float = 0.00
 
 
 def triangle_estimate(edges: DataFrame, degree_table: DataFrame | None = None,
-                      target_edges: int = 5_000_000) -> DataFrame:
+                      p: float = 0.75, seed: int = SEED) -> DataFrame:
     """One row ``triangles_estimate``: triangles closed by sampled oriented edges, scaled.
 
     Every triangle is found from exactly one oriented edge (its two lowest corners), so
     keeping each oriented edge with probability p and dividing by p is unbiased.
     """
-    m = edges.count()
-    p = rate_for(m, target_edges)
-    sets = closing_sets(edges, degree_table).where(keep(p, F.col("low"), F.col("mid")))
+    sets = closing_sets(edges, degree_table).where(keep(p, F.col("low"), F.col("mid"), seed=seed))
     return sets.agg((F.coalesce(F.sum(F.size("tops")), F.lit(0)).cast("double") / F.lit(p))
                     .alias("triangles_estimate"))
 
@@ -90,23 +83,21 @@ def vertex_triangle_estimate(edges: DataFrame, p: float = 0.5,
             .agg((F.sum("c.t") / F.lit(p)).alias("triangles_estimate")))
 
 
-def average_clustering_estimate(edges: DataFrame, target_vertices: int = 1_000_000) -> DataFrame:
+def average_clustering_estimate(edges: DataFrame, p: float = 0.95, seed: int = SEED) -> DataFrame:
     """One row ``average_estimate``: mean local clustering over sampled vertices.
 
     Vertices are kept by a seeded hash; triangle credits are filtered to sampled
     vertices before their shuffle; degree-1 vertices count as 0.
     """
     deg = degrees(edges)
-    n = deg.count()
-    p = rate_for(n, target_vertices)
     sets = closing_sets(edges, deg)
     size = F.size("tops").cast("bigint")
     credits = F.concat(
         F.array(F.struct(F.col("low").alias("vertex"), size.alias("t")),
                 F.struct(F.col("mid").alias("vertex"), size.alias("t"))),
         F.transform("tops", lambda x: F.struct(x.alias("vertex"), F.lit(1).cast("bigint").alias("t"))))
-    t = (sets.select(F.explode(credits).alias("c")).where(keep(p, F.col("c.vertex")))
+    t = (sets.select(F.explode(credits).alias("c")).where(keep(p, F.col("c.vertex"), seed=seed))
          .groupBy(F.col("c.vertex").alias("vertex")).agg(F.sum("c.t").alias("triangles")))
-    sampled = deg.where(keep(p, F.col("vertex"))).join(t, "vertex", "left")
+    sampled = deg.where(keep(p, F.col("vertex"), seed=seed)).join(t, "vertex", "left")
     c = F.coalesce(coefficient(F.coalesce(F.col("triangles"), F.lit(0)), F.col("degree")), F.lit(0.0))
     return sampled.agg(F.avg(c).alias("average_estimate"))

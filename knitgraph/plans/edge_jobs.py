@@ -278,15 +278,19 @@ def jaccard_edge_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def degree_assortativity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson correlation of endpoint degrees over both orientations of every edge."""
+    """Pearson correlation of endpoint degrees over both orientations of every edge.
+
+    Both ends then have the same spread, so the correlation is covariance over variance;
+    NULL where all degrees are equal.
+    """
     g = clean_graph(spark, data_dir)
     ed = D.attach_degrees(g, D.degrees(g))
     obs = ed.select(F.explode(F.array(
         F.struct(F.col("u_degree").alias("a"), F.col("v_degree").alias("b")),
         F.struct(F.col("v_degree").alias("a"), F.col("u_degree").alias("b")))).alias("o"))
     return obs.agg((F.count(F.lit(1)) / 2).cast("bigint").alias("edges"),
-                   F.corr(F.col("o.a").cast("double"), F.col("o.b").cast("double"))
-                   .alias("assortativity"))
+                   F.try_divide(F.covar_pop(F.col("o.a").cast("double"), F.col("o.b").cast("double")),
+                                F.var_pop(F.col("o.a").cast("double"))).alias("assortativity"))
 
 
 def average_neighbor_degree(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from knitgraph.operators import degrees as D
 from knitgraph.operators import estimates as X
+from knitgraph.operators import triangles as TR
 from knitgraph.operators.combine import side_by_side
 from knitgraph.plans.tables import clean_graph, raw_edges
 
@@ -32,12 +33,13 @@ def approx_vertex_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_transitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """3 T / triples with T estimated and the connected triples counted from degrees."""
+    """3 T / triples, both exact: triangles are found without building triples, and triples are
+    counted from degrees."""
     g = clean_graph(spark, data_dir)
     deg = D.degrees(g)
     triples = deg.agg(F.expr("coalesce(sum(degree * (degree - 1) div 2), 0)").alias("triples"))
-    both = side_by_side(X.triangle_estimate(g, deg), triples)
-    return both.select(F.try_divide(F.col("triangles_estimate") * 3,
+    both = side_by_side(TR.triangle_total(g), triples)
+    return both.select(F.try_divide(F.col("triangles").cast("double") * 3,
                                     F.col("triples").cast("double")).alias("transitivity_estimate"))
 
 

@@ -67,12 +67,15 @@ def stored_metric_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_degree_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vertices whose stored degree differs from the degree in the current edge lines."""
+    """Vertices whose stored degree differs from the degree in the current edge lines.
+
+    A vertex whose stored lines contradict each other is left out.
+    """
     s = metric_text.metric_summary(read_vertex_metric(spark, data_dir))
-    stored = (s.where((F.col("degree_lines") > 0) & (F.col("d_min") == F.col("d_max")))
-              .select("vertex", F.col("d_min").alias("stored_degree")))
+    stored = s.where(F.col("degree_lines") > 0).select(
+        "vertex", F.col("d_min").alias("stored_degree"), (F.col("d_min") != F.col("d_max")).alias("conflicting"))
     current = D.degrees(clean_graph(spark, data_dir)).select(
         "vertex", F.col("degree").alias("current_degree"))
     both = stored.join(current, "vertex", "full_outer")
     differs = ~F.col("stored_degree").eqNullSafe(F.col("current_degree").cast("double"))
-    return both.where(differs).select("vertex", "stored_degree", "current_degree")
+    return both.where(differs & ~F.coalesce("conflicting", F.lit(False))).select("vertex", "stored_degree", "current_degree")

@@ -49,22 +49,24 @@ def _fail_on(kind: Column, line_id: Column) -> Column:
                                          line_id.cast("string"))))
 
 
-def read_edge_list(lines: DataFrame, on_malformed: str = "quarantine") -> DataFrame:
+def read_edge_list(lines: DataFrame, on_malformed: str = "quarantine", keep_columns: tuple[str, ...] = ()) -> DataFrame:
     """Raw directed edges ``(line_id, src, dst)``, one row per edge line.
 
+    ``keep_columns`` names columns of ``lines`` to keep after ``line_id``.
+
     Loops, repeats and both directions are kept.  Malformed lines give no row; with
     ``on_malformed="fail"`` the first one stops the job instead.  The quarantine rows
     themselves come from :func:`malformed_lines`.
     """
     if on_malformed not in ON_MALFORMED:
         raise ValueError(f"on_malformed must be one of {ON_MALFORMED}")
-    parts = classify_lines(lines.select("line_id", "line"))
+    parts = classify_lines(lines.select("line_id", *keep_columns, "line"))
     keep = F.col("kind") == "edge"
     if on_malformed == "fail":
         # One expression, so the optimizer cannot test the edge class first and skip
         # the error for malformed lines.
         keep = _fail_on(F.col("kind"), F.col("line_id")).otherwise(keep)
-    return parts.where(keep).select("line_id", "src", "dst")
+    return parts.where(keep).select("line_id", *keep_columns, "src", "dst")
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:

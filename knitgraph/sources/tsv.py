@@ -71,20 +71,20 @@ def read_wedge_groups(spark: SparkSession, path: str) -> DataFrame:
 def write_sorted_report(df: DataFrame, path: str, by: str, mode: str = "errorifexists") -> None:
     """One text file of tab-joined columns in ascending ``by`` order.
 
-    The sort is a range-partitioned shuffle over many tasks; only the final write is a
-    single task that concatenates the sorted ranges in order.  Doubles are written in
-    JVM style (``1.0``, ``6.0E-4``).
+    One file in order means one writing task: it gets all lines and sorts them itself,
+    spilling to disk where they exceed its memory.  Doubles are written in JVM style
+    (``1.0``, ``6.0E-4``).
     """
     line = F.concat_ws("\t", *[F.col(c).cast("string") for c in df.columns])
-    (df.orderBy(by).select(line.alias("value"))
-     .coalesce(1).write.mode(mode).text(path))
+    (df.repartition(1).sortWithinPartitions(by).select(line.alias("value"))
+     .write.mode(mode).text(path))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(position, line)`` for a text file, numbering lines from 1 in file order.
 
     Each input split is numbered on its own; split offsets come from a table with one
-    row per split, which is broadcast because its size is bounded by the split count.
+    row per split.
     """
     lines = (spark.read.text(path)
              .select(F.col("_metadata.file_path").alias("file"),
@@ -98,5 +98,5 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     within = Window.partitionBy("file", "block").orderBy("seq")
     numbered = lines.select("file", "block", "line",
                             F.row_number().over(within).alias("k"))
-    return (numbered.join(F.broadcast(offsets), ["file", "block"])
+    return (numbered.join(offsets, ["file", "block"])
             .select((F.col("offset") + F.col("k")).cast("bigint").alias("position"), "line"))

@@ -14,8 +14,7 @@ rebuilt from the event history, so late events are applied at their event time
 whatever the arrival order.
 
 Each micro-batch writes a complete new state version ``<state>/version=N``; a replayed
-batch overwrites its own version, and readers take the highest version whose batch the
-stream committed.  Progress lives in the stream checkpoint, so a restart resumes after
+batch overwrites its own version, and readers take the highest one.  Progress lives in the stream checkpoint, so a restart resumes after
 the last committed batch.
 """
 
@@ -26,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from knitgraph.operators.edge_state import is_valid_event, pair_events
+from knitgraph.plans.tables import read_if_written
 from knitgraph.streaming.ingest import EVENT_SCHEMA
 
 STATE_SCHEMA = ("u bigint, v bigint, "
@@ -93,13 +93,12 @@ def present_pairs(state: DataFrame) -> DataFrame:
 def latest_version(spark: SparkSession, state_path: str,
                    before: int | None = None) -> DataFrame | None:
     """The newest state version (older than ``before`` if given), or None if none."""
-    try:
-        versions = spark.read.schema(STATE_SCHEMA + ", version bigint").parquet(state_path)
-        if before is not None:
-            versions = versions.where(F.col("version") < before)
-        top = versions.agg(F.max("version")).first()[0]
-    except Exception:
+    versions = read_if_written(spark, state_path, STATE_SCHEMA + ", version bigint")
+    if versions is None:
         return None
+    if before is not None:
+        versions = versions.where(F.col("version") < before)
+    top = versions.agg(F.max("version")).first()[0]
     if top is None:
         return None
     return versions.where(F.col("version") == top).drop("version")

@@ -1,13 +1,12 @@
 """Exactly-once ingest of the edge change stream.
 
-Events are read as a file stream in arrival order.  Redelivered copies share their
-event id; ``dropDuplicatesWithinWatermark`` removes them while keeping only a bounded
-window of ids in state (the watermark runs on ingest time, the arrival clock).  Each
-micro-batch writes its valid events to ``<table>/batch_id=N`` and its invalid events
-to ``<quarantine>/batch_id=N`` with overwrite, so a batch replayed after a failure
-replaces its own output and nothing is lost or written twice.  Progress lives in the
-checkpoint folder; restarting with the same folders resumes where the last committed
-batch ended.
+Events are read as a file stream in whatever order files arrive.  Redelivered copies share
+their event id and event time, so each micro-batch drops the ids that earlier batches have
+stored for the same days; no event is ever too late.  A batch writes its valid events to
+``<table>/batch_id=N/event_day=D`` and its invalid events to the same folders under
+``<quarantine>`` with overwrite, so a batch replayed after a failure replaces its own output
+and nothing is lost or written twice.  Progress lives in the checkpoint folder; restarting
+with the same folders resumes where the last committed batch ended.
 """
 
 from __future__ import annotations
@@ -16,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from knitgraph.operators.edge_state import is_valid_event
+from knitgraph.operators.edge_state import is_valid_event, utc_day
+from knitgraph.plans.tables import read_if_written
 
 EVENT_SCHEMA = ("event_id bigint, src bigint, dst bigint, op string, "
                 "event_time timestamp, ingest_time timestamp, source string")
@@ -30,19 +30,31 @@ def as_stream_path(path: str) -> str:
     return path
 
 
+STORED_SCHEMA = EVENT_SCHEMA + ", batch_id bigint, event_day date"
+
+
+def _append_new(events: DataFrame, path: str, batch_id: int) -> None:
+    """Write the events that no earlier batch has stored under ``path``, one row per id."""
+    events = events.select(*EVENT_COLUMNS, utc_day(F.col("event_time")).alias("event_day")).dropDuplicates(["event_id"])
+    stored = read_if_written(events.sparkSession, path, STORED_SCHEMA)
+    if stored is not None:
+        days = [row[0] for row in events.select("event_day").distinct().collect()]
+        earlier = stored.where((F.col("batch_id") < batch_id) & F.col("event_day").isin(days))
+        events = events.join(earlier.select("event_id"), "event_id", "left_anti")
+    (events.select(*EVENT_COLUMNS, "event_day").write.mode("overwrite").partitionBy("event_day")
+     .parquet(f"{path}/batch_id={batch_id}"))
+
+
 def _batch_writer(table_path: str, quarantine_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         ok = is_valid_event(F.col("src"), F.col("dst"), F.col("op"))
-        batch.where(ok).select(*EVENT_COLUMNS).write.mode("overwrite").parquet(
-            f"{table_path}/batch_id={batch_id}")
-        batch.where(~ok | ok.isNull()).select(*EVENT_COLUMNS).write.mode("overwrite").parquet(
-            f"{quarantine_path}/batch_id={batch_id}")
+        _append_new(batch.where(ok), table_path, batch_id)
+        _append_new(batch.where(~ok | ok.isNull()), quarantine_path, batch_id)
     return write
 
 
 def start_ingest(spark: SparkSession, source_path: str, table_path: str,
                  quarantine_path: str, checkpoint_path: str,
-                 redelivery_window: str = "48 hours",
                  max_files_per_trigger: int | None = None,
                  available_now: bool = True) -> StreamingQuery:
     """Start the ingest stream from Parquet files under ``source_path``.
@@ -55,9 +67,7 @@ def start_ingest(spark: SparkSession, source_path: str, table_path: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(as_stream_path(source_path))
-    deduped = (stream.withWatermark("ingest_time", redelivery_window)
-               .dropDuplicatesWithinWatermark(["event_id"]))
-    writer = (deduped.writeStream
+    writer = (stream.writeStream
               .foreachBatch(_batch_writer(table_path, quarantine_path))
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -66,4 +76,4 @@ def start_ingest(spark: SparkSession, source_path: str, table_path: str,
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
     """The ingested event table, one row per distinct valid event."""
-    return spark.read.schema(EVENT_SCHEMA + ", batch_id bigint").parquet(table_path).select(*EVENT_COLUMNS)
+    return spark.read.schema(STORED_SCHEMA).parquet(table_path).select(*EVENT_COLUMNS)

@@ -44,18 +44,26 @@ def test_heavy_hitters_bounds(graph):
 
 def test_triangle_estimate_sampled(graph):
     exact = TR.triangle_total(graph).first().triangles
-    est = X.triangle_estimate(graph, target_edges=10 ** 9).first().triangles_estimate
-    assert est == exact
-    sampled = X.triangle_estimate(graph, target_edges=graph.count() // 2).first().triangles_estimate
-    assert abs(sampled - exact) <= 0.15 * exact
+    assert X.triangle_estimate(graph, p=1.0).first().triangles_estimate == exact
+    for seed in (1, 2, 3):
+        sampled = X.triangle_estimate(graph, seed=seed).first().triangles_estimate
+        assert sampled != exact
+        assert abs(sampled - exact) <= 0.05 * exact
 
 
 def test_average_clustering_estimate(spark, small_dir):
     exact = edge_jobs.average_clustering(spark, small_dir).first().all_average
     est = estimate_jobs.approx_average_clustering(spark, small_dir).first().average_estimate
+    assert est != exact
     assert abs(est - exact) <= 0.01
 
 
+def test_transitivity_is_exact(spark, small_dir):
+    exact = edge_jobs.global_transitivity(spark, small_dir).first().transitivity
+    est = estimate_jobs.approx_transitivity(spark, small_dir).first().transitivity_estimate
+    assert abs(est - exact) <= 1e-12
+
+
 def test_tsv_modes(spark):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/edges"
     df = spark.createDataFrame([(1, 2), (-3, 4294967296)], "u bigint, v bigint")
