@@ -16,6 +16,7 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -288,8 +289,7 @@ def sample_segmentations(docs: DataFrame, model_path: str, k: int = 2, sharpness
 def decode_pieces(pieces: DataFrame, model_path: str, pieces_col: str = "pieces") -> DataFrame:
     """``pieces`` with a column ``text`` decoded from any of a text's segmentations."""
     @F.pandas_udf("string")
-    def decode(batches: Iterator) -> Iterator:
-        import pandas as pd
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=model_path)

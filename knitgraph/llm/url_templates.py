@@ -55,9 +55,10 @@ def template_purity(urls: DataFrame, min_pages: int = 20, similar_z: float = 2.0
     """``host, first, second, blocked_share`` of every path template in ``urls``.
 
     ``urls`` holds ``host, path`` and ``blocked`` (true, false, or NULL where unlabelled).
-    Below each branch, segments seen on fewer than ``min_pages`` pages share one wildcard,
-    and so do labelled segments whose blocked share is within ``similar_z`` standard errors
-    of the branch's.  Shares are smoothed as if ``prior_pages`` more pages had been seen
+    Below each branch, labelled segments share a wildcard (``*``) if they are seen on fewer than
+    ``min_pages`` pages or if their blocked share is within ``similar_z`` standard errors of
+    the branch's; rare segments without labels share another (``-``), so that nothing is held
+    against them.  Shares are smoothed as if ``prior_pages`` more pages had been seen
     with a share of ``prior_blocked``.
     """
     def pooled(df: DataFrame, *by: str) -> DataFrame:
@@ -72,9 +73,10 @@ def template_purity(urls: DataFrame, min_pages: int = 20, similar_z: float = 2.0
         branch = pooled(rows, *above).select(*above, F.try_divide("bad", "labelled").alias("share"))
         child = pooled(rows, *above, level).join(branch, above)
         error = F.sqrt(F.col("labelled") * F.col("share") * (1 - F.col("share")) + 0.25)
-        alike = (F.col("labelled") > 0) & (F.abs(F.col("bad") - F.col("labelled") * F.col("share")) <= similar_z * error)
-        child = child.select(*above, level, F.when(alike | (F.col("pages") < min_pages), "*").otherwise(F.col(level))
-                             .alias(f"{level}_kept"))
+        alike = F.abs(F.col("bad") - F.col("labelled") * F.col("share")) <= similar_z * error
+        rare, labelled = F.col("pages") < min_pages, F.col("labelled") > 0
+        kept = F.when(labelled & (alike | rare), "*").when(rare, "-").otherwise(F.col(level))
+        child = child.select(*above, level, kept.alias(f"{level}_kept"))
         return rows.join(child, [*above, level])
 
     tree = merged(leaves, ["host"], "first")
