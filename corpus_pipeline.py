@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from knitgraph.llm.common import saved
 from knitgraph.llm.decontamination import contamination
 from knitgraph.llm.quality import learn_quality, quality_score
-from knitgraph.llm.secret_scan import masked, secret_spans
+from knitgraph.llm.secret_scan import without_secrets
 from knitgraph.llm.segmentation import piece_model_file, sample_segmentations
 from knitgraph.llm.simhash import near_duplicates
 from knitgraph.plans.tables import table
@@ -40,14 +40,12 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace every secret by a mask; all documents stay."""
-    spans = (secret_spans(docs).select("doc_id", F.array_sort(F.concat("known", "random")).alias("secret_spans"))
-             .where(F.size("secret_spans") > 0))
-    text = F.when(F.col("secret_spans").isNotNull(), masked(F.col("text"), F.col("secret_spans"))).otherwise(F.col("text"))
-    clean = docs.join(spans, "doc_id", "left").withColumn("text", text)
+    clean = docs.withColumn("text without secrets", without_secrets(F.col("text")))
+    masked = {"text": F.col("text without secrets")}
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.when(F.col("secret_spans").isNull(), F.col("n_chars"))
-                                 .otherwise(F.length("text").cast("long")))
-    return clean.select(docs.columns)
+        same = F.col("text").eqNullSafe(F.col("text without secrets"))
+        masked["n_chars"] = F.when(same, F.col("n_chars")).otherwise(F.length("text without secrets").cast("long"))
+    return clean.withColumns(masked).select(docs.columns)
 
 
 def to_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -7,12 +7,14 @@ fails any test is ordinary.  The rest are secrets unless ordinary writing would
 and digits as often by chance; that chance falls with the length, and a step-up rule over
 all strings of a document controls the share of false finds.
 
-Everything here is Spark SQL expressions.
+Everything here is Spark SQL expressions over one text at a time: nothing is shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ASSIGNMENT = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -26,6 +28,11 @@ ENCODINGS = {"0123456789abcdef": 10 / 16, "0123456789ABCDEF": 10 / 16, "ABCDEFGH
              "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_=": 10 / 64}
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _places(text: Column, pattern: str, kind: int) -> Column:
     """Character ranges of the matches of ``pattern``, with the matched strings.
 
@@ -47,24 +54,29 @@ def _places(text: Column, pattern: str, kind: int) -> Column:
     return F.when(text.rlike(pattern), F.aggregate(turns, start, add, lambda state: state["found"])).otherwise(none)
 
 
-def _tested(match: Column) -> Column:
-    """``size, digits, chi, runs, serial`` of a string: its alphabet and the raw statistics."""
-    n = F.length(match).cast("double")
-    size, digits, codes = F.lit(None).cast("double"), F.lit(None).cast("double"), F.lit(None).cast("string")
+def _encoding(match: Column) -> Column:
+    """``size, digits, alphabet`` of the narrowest encoding that has all characters of a string."""
+    found = F.lit(None).cast("struct<size:double,digits:double,alphabet:string>")
     for alphabet, share in reversed(ENCODINGS.items()):
-        fits = F.length(F.translate(match, alphabet, "")) == 0
-        size, digits = F.when(fits, float(min(64, len(alphabet)))).otherwise(size), F.when(fits, share).otherwise(digits)
-        codes = F.when(fits, alphabet).otherwise(codes)
+        this = F.struct(F.lit(float(min(64, len(alphabet)))).alias("size"), F.lit(share).alias("digits"),
+                        F.lit(alphabet).alias("alphabet"))
+        found = F.when(F.length(F.translate(match, alphabet, "")) == 0, this).otherwise(found)
+    return found
+
+
+def _tested(match: Column, encoding: Column) -> Column:
+    """``n, size, digits, chi, changes, serial`` of a string: its alphabet and the raw statistics."""
+    n, size = F.length(match).cast("double"), encoding["size"]
     letters = F.filter(F.split(match, ""), lambda c: c != "")
     squares = F.aggregate(F.array_distinct(letters), F.lit(0.0),
                           lambda s, c: s + F.pow(n - F.length(F.replace(match, c)), F.lit(2.0)))
-    values = F.transform(letters, lambda c: F.instr(codes, c).cast("double") - (size + 1) / 2)
+    values = F.transform(letters, lambda c: F.instr(encoding["alphabet"], c).cast("double") - (size + 1) / 2)
     products = F.aggregate(F.zip_with(values, F.slice(values, 2, F.length(match)), lambda a, b: F.coalesce(a * b, F.lit(0.0))),
                            F.lit(0.0), lambda s, x: s + x)
     classes = F.translate(match, "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-",
                           "a" * 52 + "0" * 10 + "-" * 5)
     runs = F.length(F.regexp_replace(classes, r"(.)\1+", "$1")).cast("double") - 1
-    return F.struct(n.alias("n"), size.alias("size"), digits.alias("digits"), (squares * size / n - n).alias("chi"),
+    return F.struct(n.alias("n"), size.alias("size"), encoding["digits"].alias("digits"), (squares * size / n - n).alias("chi"),
                     runs.alias("changes"), (products / (n * (size * size - 1) / 12)).alias("serial"))
 
 
@@ -86,37 +98,57 @@ def random_chance(tests: Column, reject_z: float = 3.3) -> Column:
     return F.when(is_random, bound).otherwise(1.0)
 
 
-def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 false_share: float = 1e-4) -> DataFrame:
-    """``id, known, random``: the spans of all secrets of each document, in order of place.
+def _span(place: Column) -> Column:
+    return F.struct(place["start"].alias("start"), place["kind"].alias("kind"), place["end"].alias("end"))
+
+
+def _known_spans(text: Column) -> Column:
+    assign, access, digits = [_places(text, pattern, kind) for kind, pattern in enumerate(PATTERNS.values())]
+    assign = F.filter(assign, lambda p: F.length(F.regexp_extract(p["match"], ASSIGNMENT, 2)) >= 6)
+    return F.array_sort(F.transform(F.concat(assign, access, digits), _span))
+
+
+def _random_spans(text: Column, false_share: float) -> Column:
+    tokens = F.filter(_places(text, _TOKEN, len(PATTERNS)), lambda p: p["match"].rlike("[0-9]") & p["match"].rlike("[A-Za-z]"))
+    tested = F.transform(tokens, lambda p: F.struct(
+        _span(p).alias("span"), _once(_encoding(p["match"]), lambda e: _tested(p["match"], e)).alias("tests")))
+    judged = F.transform(tested, lambda t: F.struct(t["span"].alias("span"), random_chance(t["tests"]).alias("chance")))
+
+    def most(chances: Column) -> Column:
+        """Step-up rule: the i-th smallest of m chances may be at most i / m of the level."""
+        return F.array_max(F.filter(chances, lambda c, i: c <= (i + 1) * false_share / F.size(chances)))
+
+    def passing(tokens: Column) -> Column:
+        limit = _once(F.array_sort(F.transform(tokens, lambda t: t["chance"])), most)
+        return _once(limit, lambda at_most: F.transform(F.filter(tokens, lambda t: t["chance"] <= at_most), lambda t: t["span"]))
+
+    return _once(judged, passing)
+
+
+def secrets_in(text: Column, false_share: float = 1e-4) -> Column:
+    """``known, random``: the spans of all secrets of a text, in order of place.
 
     A span is ``start, kind, end``: ``kind`` is a position in ``KINDS`` and offsets count
     characters, the end excluded.  Matches of known formats (``known``) are leftmost and
     without overlap within each kind; ``random`` has random strings elsewhere.  Among the
-    strings tested in a document, ``false_share`` bounds the expected share of false ones.
-    NULL and empty texts have no spans; rows that repeat an id are taken together.
+    strings tested in a text, ``false_share`` bounds the expected share of false ones.
+    NULL and empty texts have no spans.
+    """
+    def apart(both: Column) -> Column:
+        free = F.filter(both["random"], lambda r: ~F.exists(
+            both["known"], lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
+        return F.struct(both["known"].alias("known"), free.alias("random"))
+
+    return _once(F.struct(_known_spans(text).alias("known"), _random_spans(text, false_share).alias("random")), apart)
+
+
+def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                 false_share: float = 1e-4) -> DataFrame:
+    """``id, known, random`` for every row of ``docs``; see ``secrets_in``.
+
+    Rows that repeat an id are searched each on its own.
     """
-    text = F.col(text_col)
-    found = F.concat(*[_places(text, p, i) for i, p in enumerate([*PATTERNS.values(), _TOKEN])])
-    rows = docs.select(F.col(id_col), F.explode_outer(found).alias("m")).select(id_col, "m.*")
-    wanted = (F.when(F.col("kind") == 0, F.length(F.regexp_extract("match", ASSIGNMENT, 2)) >= 6)
-              .when(F.col("kind") == len(PATTERNS), F.col("match").rlike("[0-9]") & F.col("match").rlike("[A-Za-z]"))
-              .otherwise(True))
-    rows = rows.select(id_col, "start", F.when(wanted, F.col("kind")).alias("kind"), "end", "match")
-    is_token = F.col("kind") == len(PATTERNS)
-    rows = rows.withColumn("tests", F.when(is_token, _tested(F.col("match"))))
-    rows = rows.select(id_col, "start", "kind", "end", F.when(is_token, random_chance(F.col("tests"))).alias("chance"))
-    # Step-up rule: the i-th smallest of m chances may be at most i / m of the level.
-    tokens = Window.partitionBy(id_col, is_token)
-    rows = rows.withColumn("rank", F.row_number().over(tokens.orderBy("chance", "start")))
-    allowed = F.col("rank") * false_share / F.count("chance").over(tokens)
-    rows = rows.withColumn("last", F.max(F.when(is_token & (F.col("chance") <= allowed), F.col("rank"))).over(tokens))
-    span = F.struct("start", "kind", "end")
-    both = rows.groupBy(id_col).agg(
-        F.array_sort(F.collect_list(F.when(F.col("kind") < len(PATTERNS), span))).alias("known"),
-        F.array_sort(F.collect_list(F.when(is_token & (F.col("rank") <= F.col("last")), span))).alias("random"))
-    apart = F.filter("random", lambda r: ~F.exists("known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
-    return both.select(id_col, "known", apart.alias("random"))
+    return docs.select(F.col(id_col), F.inline(F.array(secrets_in(F.col(text_col), false_share))))
 
 
 def written_spans(spans: Column) -> Column:
@@ -136,3 +168,9 @@ def masked(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
 
     return F.when(F.size(spans) > 0, F.aggregate(
         spans, start, add, lambda s: F.concat(s["out"], text.substr(s["at"] + 1, F.length(text))))).otherwise(text)
+
+
+def without_secrets(text: Column, mask: str = "[SECRET]") -> Column:
+    """``text`` with every secret replaced by ``mask``; a text without secrets stays as it is."""
+    return _once(secrets_in(text), lambda found: _once(
+        F.array_sort(F.concat(found["known"], found["random"])), lambda spans: masked(text, spans, mask)))
