@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knitgraph.operators import degrees as D
+from knitgraph.operators import neighborhoods as N
+from knitgraph.operators import reachability
 from knitgraph.operators import structure as ST
 from knitgraph.operators import triangles as TR
-from knitgraph.plans.tables import clean_graph
+from knitgraph.plans.tables import clean_graph, raw_edges
 
 
 def _graph(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +57,19 @@ def hop_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_propagation_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.label_propagation(_graph(spark, data_dir), rounds=10)
+
+
+def community_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, edges, conductance and modularity of every label propagation community."""
+    g = _graph(spark, data_dir)
+    return N.community_quality(g, ST.label_propagation(g, rounds=10))
+
+
+def egonet_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edges around every vertex against what its degree lets expect."""
+    return N.egonet_anomalies(_graph(spark, data_dir))
+
+
+def strongly_connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of mutual reachability along the direction of the raw lines."""
+    return reachability.strongly_connected_components(raw_edges(spark, data_dir))
