@@ -18,8 +18,11 @@ from knitgraph.operators import edge_state as S
 from knitgraph.operators import triangles as TR
 from knitgraph.operators.combine import side_by_side
 from knitgraph.operators.edges import both_directions
+from knitgraph.operators.link_prediction import learn_links, predict_links
+from knitgraph.operators.structure import _cut
 from knitgraph.plans.tables import table
 from knitgraph.session import fresh_dir
+from knitgraph.streaming.edge_history import read_history, start_history
 from knitgraph.streaming.edge_state_merge import latest_version, present_pairs, start_merge
 from knitgraph.streaming.ingest import read_ingested, start_ingest
 
@@ -170,3 +173,29 @@ def streamed_edge_state(spark: SparkSession, data_dir: str,
                         f"{base}/merge-checkpoint", max_files_per_trigger)
     merge.awaitTermination()
     return present_pairs(latest_version(spark, f"{base}/state"))
+
+
+def edge_history(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """When every pair was present, from the history table that a stream keeps.
+
+    Ingests the events first, which quarantines the invalid ones.
+    """
+    base = fresh_dir(spark, "edge-history")
+    start_ingest(spark, f"{data_dir.rstrip('/')}/edge_events.parquet", f"{base}/events", f"{base}/quarantine",
+                 f"{base}/ingest-checkpoint").awaitTermination()
+    start_history(spark, f"{base}/events", f"{base}/history", f"{base}/pair-events", f"{base}/history-checkpoint",
+                  max_files_per_trigger).awaitTermination()
+    return read_history(spark, f"{base}/history")
+
+
+def link_prediction(spark: SparkSession, data_dir: str, learn_at=SNAPSHOT_AT, predict_at=LAST_WEEK_FROM) -> DataFrame:
+    """Chance that absent pairs with common neighbours will be joined, as seen at ``predict_at``.
+
+    Learned from the pairs joined between ``learn_at`` and ``predict_at``; ``added_later`` tells
+    which were joined by the end of the events, to judge the predictions by.
+    """
+    ev = events(spark, data_dir)
+    earlier, now = [_cut(S.edge_state(ev, at).select("u", "v")) for at in (learn_at, predict_at)]
+    later = S.edge_state(ev).select("u", "v", F.lit(True).alias("added_later"))
+    return (predict_links(now, learn_links(earlier, now)).join(later, ["u", "v"], "left")
+            .withColumn("added_later", F.coalesce("added_later", F.lit(False))))
