@@ -115,7 +115,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000,
               .unionByName(sample_about(ids, "doc_id", sample_rows, seed + 1)
                            .select("doc_id", F.lit(False).alias("positive"))))
     as_features = F.pandas_udf(lambda texts: pd.Series([text_features(t) for t in texts]), "array<double>")
-    texts = docs.select("doc_id", "text").join(chosen.select("doc_id").distinct(), "doc_id", "left_semi")
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")
     rows = (texts.select("doc_id", as_features("text").alias("features"))
             .join(chosen, "doc_id").select("doc_id", "positive", "features").orderBy("doc_id", "positive").toPandas())
     positive, unlabelled = (np.array(rows.features[rows.positive == kind].tolist()) for kind in (True, False))
