@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 _SPACE = "▁"
 _UNUSED = -1e8  # longer pieces with lower scores are never produced by the model
 _SLICE_CHARS = 1 << 21
+_SLOT_BITS = 19
 _SCHEMA = "id {kind}, sample int, pieces array<int>, log_probability double, log_inclusion double"
 
 
@@ -42,7 +44,7 @@ def _uniform(keys: np.ndarray) -> np.ndarray:
 
 
 class PieceTrie:
-    """The vocabulary as a trie in sorted arrays.
+    """The vocabulary as a trie in hash tables, for looking up many steps at once.
 
     The model ranks its pieces by how early they were merged; the probability of a piece
     falls with its rank, as word frequencies do.  ``sharpness`` is the power it is raised to.
@@ -65,13 +67,34 @@ class PieceTrie:
                     node = nodes.setdefault((node, char), len(nodes) + 1)
                 ends[node] = i, -sharpness * np.log(10.0 - max(score, -model.get_piece_size()))
         keys = np.array([(node << 21) | ord(char) for node, char in nodes], np.int64)
-        order = np.argsort(keys)
-        self.keys, self.children = keys[order], np.array(list(nodes.values()))[order]
+        children = np.array(list(nodes.values()), np.int64)
+        self.tables: list[tuple[np.ndarray, np.ndarray]] = []
+        while len(keys):  # each table takes the keys that found their place in the one before taken
+            table, child = np.full(1 << _SLOT_BITS, -1), np.zeros(1 << _SLOT_BITS, np.int64)
+            slots = self._slots(keys, len(self.tables))
+            table[slots], child[slots] = keys, children
+            self.tables.append((table, child))
+            left = table[slots] != keys
+            keys, children = keys[left], children[left]
         self.piece = np.full(len(nodes) + 1, -1, np.int32)
         self.weight = np.full(len(nodes) + 1, -np.inf)
         for node, (i, weight) in ends.items():
             self.piece[node], self.weight[node] = i, weight
 
+    @staticmethod
+    def _slots(keys: np.ndarray, table: int) -> np.ndarray:
+        factor = np.uint64(0x9E3779B97F4A7C15 + 2 * table)
+        return ((keys.astype(np.uint64) * factor) >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+
+    def step(self, nodes: np.ndarray, chars: np.ndarray) -> np.ndarray:
+        """The node that each character leads to from each node; 0 where there is none."""
+        keys = (nodes << 21) | chars
+        out = np.zeros(len(keys), np.int64)
+        for n, (table, child) in enumerate(self.tables):
+            slots = self._slots(keys, n)
+            out += np.where(table[slots] == keys, child[slots], 0)
+        return out
+
 
 class WordLattices:
     """Lattices of different words, one after the other, as tables.
@@ -97,10 +120,9 @@ class WordLattices:
         self.at_end = ~inside
         at, node, steps = np.flatnonzero(inside), np.zeros(inside.sum(), np.int64), []
         while len(at):
-            key = (node << 21) | chars[at + len(steps)]
-            found = np.minimum(np.searchsorted(trie.keys, key), len(trie.keys) - 1)
-            hit = trie.keys[found] == key
-            at, node = at[hit], trie.children[found[hit]]
+            node = trie.step(node, chars[at + len(steps)])
+            hit = node > 0
+            at, node = at[hit], node[hit]
             steps.append((at, node))
             more = inside[at + len(steps)]
             at, node = at[more], node[more]
@@ -224,13 +246,13 @@ def _piece_ids(lattices: WordLattices, trie: PieceTrie, path: np.ndarray) -> np.
     return np.concatenate([*parts, ids[last:]])
 
 
-def _segment(trie: PieceTrie, keys: list, texts: list[str], k: int, seed: int) -> Iterator[tuple]:
+def _segment(trie: PieceTrie, keys: list, texts: pa.StringArray, k: int, seed: int) -> Iterator[tuple]:
     """``(row, sample, pieces, log probability, log inclusion)`` of some texts."""
-    index: dict[str, int] = {}
-    words = [[index.setdefault(w, len(index)) for w in text.split(" ")] if text else [] for text in texts]
+    split = pc.split_pattern(pc.if_else(pc.equal(texts, ""), None, texts), " ")
+    sizes = pc.fill_null(pc.list_value_length(split), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    words = split.flatten().dictionary_encode()
+    flat, index = words.indices.to_numpy().astype(np.int64), words.dictionary.to_pylist()
     lattices = WordLattices(trie, [_SPACE + w for w in index]) if index else None
-    sizes = np.array([len(w) for w in words])
-    flat = np.fromiter((i for w in words for i in w), np.int64, sizes.sum())
     row_keys = np.array([xxhash.xxh64_intdigest(str(key), seed) for key in keys], np.uint64)
     within = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     draws = []
@@ -264,15 +286,15 @@ def sample_segmentations(docs: DataFrame, model_path: str, k: int = 2, sharpness
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = PieceTrie(model_path, sharpness)
         for batch in batches:
-            keys, texts = batch.column(0), [t or "" for t in batch.column(1).to_pylist()]
-            at = 0
-            while at < len(texts):
+            keys, texts = batch.column(0), batch.column(1)
+            sizes, at = pc.fill_null(pc.utf8_length(texts), 0).to_pylist(), 0
+            while at < len(sizes):
                 to, chars = at, 0
-                while to < len(texts) and (to == at or chars + len(texts[to]) <= _SLICE_CHARS):
-                    chars, to = chars + len(texts[to]), to + 1
+                while to < len(sizes) and (to == at or chars + sizes[to] <= _SLICE_CHARS):
+                    chars, to = chars + sizes[to], to + 1
                 part = keys.slice(at, to - at)
                 rows, samples, pieces, weights, inclusions = zip(
-                    *_segment(trie, part.to_pylist(), texts[at:to], k, seed), strict=True)
+                    *_segment(trie, part.to_pylist(), texts.slice(at, to - at), k, seed), strict=True)
                 offsets = np.concatenate([[0], np.cumsum([len(p) for p in pieces])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.take(pa.array(rows)), pa.array(samples, pa.int32()),
