@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 _SPACE = "▁"
 _UNUSED = -1e8  # longer pieces with lower scores are never produced by the model
-_SLICE_CHARS = 1 << 21
+_SLICE_CHARS = 1 << 20
 _SLOT_BITS = 19
 _SCHEMA = "id {kind}, sample int, pieces array<int>, log_probability double, log_inclusion double"
 
@@ -248,10 +248,13 @@ def _piece_ids(lattices: WordLattices, trie: PieceTrie, path: np.ndarray) -> np.
 
 def _segment(trie: PieceTrie, keys: list, texts: pa.StringArray, k: int, seed: int) -> Iterator[tuple]:
     """``(row, sample, pieces, log probability, log inclusion)`` of some texts."""
-    split = pc.split_pattern(pc.if_else(pc.equal(texts, ""), None, texts), " ")
+    split = pc.split_pattern(texts, " ")
     sizes = pc.fill_null(pc.list_value_length(split), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     words = split.flatten().dictionary_encode()
     flat, index = words.indices.to_numpy().astype(np.int64), words.dictionary.to_pylist()
+    empty = pc.fill_null(pc.equal(texts, ""), False).to_numpy(zero_copy_only=False)
+    flat = flat[~np.repeat(empty, sizes)]  # splitting gives an empty text one empty word
+    sizes[empty] = 0
     lattices = WordLattices(trie, [_SPACE + w for w in index]) if index else None
     row_keys = np.array([xxhash.xxh64_intdigest(str(key), seed) for key in keys], np.uint64)
     within = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)

@@ -13,6 +13,7 @@ import tempfile
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -279,7 +280,7 @@ def test_samples_follow_the_lattice_and_weigh_without_bias():
     assert sum(chances.values()) == pytest.approx(1)
     first, totals = collections.Counter(), []
     for key in range(3000):
-        rows = list(_segment(trie, [key], ["hello"], 3, 5))
+        rows = list(_segment(trie, [key], pa.array(["hello"]), 3, 5))
         assert len({tuple(r[2]) for r in rows}) == 3
         first[tuple(rows[0][2])] += 1
         totals.append(sum(np.exp(r[3] - r[4]) for r in rows))
@@ -287,6 +288,15 @@ def test_samples_follow_the_lattice_and_weigh_without_bias():
     assert np.mean(totals) == pytest.approx(1, abs=0.02)
 
 
+def test_segmentation_of_a_part_of_a_batch():
+    texts = ["one two", "", None, "größer als", "", "three"]
+    batch, trie = pa.array(texts), PieceTrie(piece_model_file())
+    for at, text in enumerate(texts):
+        alone = [(r[1], r[2].tolist()) for r in _segment(trie, [at], pa.array([text], pa.string()), 2, 5)]
+        part = _segment(trie, list(range(at, len(texts))), batch.slice(at), 2, 5)
+        assert [(r[1], r[2].tolist()) for r in part if r[0] == 0] == alone
+
+
 def test_segmentations_decode_to_the_text(spark, odd):
     rows = decode_pieces(sample_segmentations(odd, piece_model_file(), k=2), piece_model_file()).collect()
     assert {r.doc_id for r in rows} == set(range(len(ODD_TEXTS)))
