@@ -2,16 +2,18 @@
 
 Known formats are found by pattern.  Other long strings are put through a battery of
 randomness tests for the encoding that their characters suggest: evenness of the alphabet
-(chi-squared), number of runs of letters and digits, and serial correlation.  A string that
-fails any test is ordinary.  The rest are secrets unless ordinary writing would mix letters
-and digits as often by chance; that chance falls with the length, and a step-up rule over
-all strings of a document controls the share of false finds.
+(chi-squared), number of runs of digits, and serial correlation.  A string that fails any
+test is ordinary.  The rest are secrets unless ordinary writing would look as random by
+chance.  That chance comes from a model of written strings (which letters follow each other,
+and how often upper case, lower case, digits and signs change); it falls with the length, and
+a step-up rule over all strings of a document controls the share of false finds.
 
 Everything here is Spark SQL expressions over one text at a time: nothing is shuffled.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +29,51 @@ ENCODINGS = {"0123456789abcdef": 10 / 16, "0123456789ABCDEF": 10 / 16, "ABCDEFGH
              "0123456789abcdefghijklmnopqrstuvwxyz": 10 / 36, "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ": 10 / 36,
              "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_=": 10 / 64}
 
+# How strings are written in many languages, names in programs and paths: one row for each
+# letter and one for the start of a word, with the share in percent of each letter, A to Z,
+# that comes next.  Shares are single base-36 digits; no share is above 35.
+_NEXT_LETTER = """
+13550130312b6d040d7e221121 g121e101b30e11a10641a00040 c021b10d506511m1042a300010 f114w110g00211910342400010
+4157222010164d121jc8121410 a1228710o00701f10734500010 9111s036901415510a73600010 p001o000b01211e10318400010
+4264424001265n820398120102 n012q100701112a20071a10000 e011n011f02312b10364711010 d114m110j01811b10044610020
+r411o000a00232a90021300010 905bb2b071210271008f310010 1246112011277m350g54523100 h011h002500800a40e36500040
+21020100202712111222z01000 d133m130c02132b10366310020 5051i104a0531155117m500020 e011l106g00111910a43400050
+4323822051198c160a9c110101 s110z000f00112600111100010 l111d014k01116c10951100020 8181g3018001211a012r100230
+823361103116653q029a112011 i111z011c01113610111211032 647645325124643614a6322401""".split()
+# The share in percent of lower case, upper case, digits and signs after each of them and at the start.
+_NEXT_CLASS = [[85, 3, 1, 11], [33, 58, 1, 8], [8, 3, 68, 21], [70, 10, 2, 18], [62, 22, 1, 15]]
+_LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_DIGITS, _SIGNS = "0123456789", "+/_=-"
+_SYMBOLS = _LETTERS + "0-"  # one for all digits and one for all signs
+
+
+def _written_costs() -> list[float]:
+    """Minus the log probability of each symbol after each other in a written string.
+
+    The cost of symbol ``j`` (from 1) after symbol ``i`` (0 at the start) is at
+    ``i * len(_SYMBOLS) + j - 1``.  Part of each probability is spread evenly, for languages
+    and abbreviations that write otherwise.
+    """
+    def kind(symbol: str) -> int:
+        return 4 if not symbol else 3 if symbol == "-" else 2 if symbol == "0" else int(symbol.isupper())
+
+    costs = []
+    for before in ["", *_SYMBOLS]:
+        for symbol in _SYMBOLS:
+            classes = _NEXT_CLASS[kind(before)]
+            share = 0.9 * classes[kind(symbol)] / sum(classes) + 0.1 / 4
+            if symbol in _LETTERS:
+                goes_on = before.isalpha() and not (before.islower() and symbol.isupper())
+                row = [int(c, 36) for c in _NEXT_LETTER[ord(before.lower()) - ord("a") if goes_on else 26]]
+                share *= 0.85 * row[ord(symbol.lower()) - ord("a")] / sum(row) + 0.15 / 26
+            else:
+                share /= len(_DIGITS if symbol == "0" else _SIGNS)
+            costs.append(round(-math.log(share), 3))
+    return costs
+
+
+_COSTS = " ".join(map(str, _written_costs()))
+
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
@@ -65,7 +112,8 @@ def _encoding(match: Column) -> Column:
 
 
 def _tested(match: Column, encoding: Column) -> Column:
-    """``n, size, digits, chi, changes, serial`` of a string: its alphabet and the raw statistics."""
+    """``n, size, digits, chi, changes, serial, cost`` of a string: its alphabet, the raw
+    statistics and minus the log probability that it is written."""
     n, size = F.length(match).cast("double"), encoding["size"]
     letters = F.filter(F.split(match, ""), lambda c: c != "")
     squares = F.aggregate(F.array_distinct(letters), F.lit(0.0),
@@ -73,18 +121,28 @@ def _tested(match: Column, encoding: Column) -> Column:
     values = F.transform(letters, lambda c: F.instr(encoding["alphabet"], c).cast("double") - (size + 1) / 2)
     products = F.aggregate(F.zip_with(values, F.slice(values, 2, F.length(match)), lambda a, b: F.coalesce(a * b, F.lit(0.0))),
                            F.lit(0.0), lambda s, x: s + x)
-    classes = F.translate(match, "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-",
-                          "a" * 52 + "0" * 10 + "-" * 5)
-    runs = F.length(F.regexp_replace(classes, r"(.)\1+", "$1")).cast("double") - 1
+    digits = F.translate(match, _LETTERS + _DIGITS + _SIGNS, "a" * len(_LETTERS) + "0" * len(_DIGITS) + "a" * len(_SIGNS))
+    runs = F.length(F.regexp_replace(digits, r"(.)\1+", "$1")).cast("double") - 1
     return F.struct(n.alias("n"), size.alias("size"), encoding["digits"].alias("digits"), (squares * size / n - n).alias("chi"),
-                    runs.alias("changes"), (products / (n * (size * size - 1) / 12)).alias("serial"))
+                    runs.alias("changes"), (products / (n * (size * size - 1) / 12)).alias("serial"), _cost(match).alias("cost"))
+
+
+def _cost(match: Column) -> Column:
+    """Minus the log probability of a string under the model of written strings."""
+    plain = F.translate(match, _DIGITS + _SIGNS, "0" * len(_DIGITS) + "-" * len(_SIGNS))
+    symbols = F.transform(F.filter(F.split(plain, ""), lambda c: c != ""), lambda c: F.instr(F.lit(_SYMBOLS), c))
+    costs = F.split(F.lit(_COSTS), " ").cast("array<double>")
+    steps = _once(symbols, lambda s: F.zip_with(F.concat(F.array(F.lit(0)), s), s, lambda before, symbol: F.coalesce(
+        F.get(costs, before * len(_SYMBOLS) + symbol - 1), F.lit(0.0))))
+    return F.aggregate(steps, F.lit(0.0), lambda total, x: total + x)
 
 
 def random_chance(tests: Column, reject_z: float = 3.3) -> Column:
-    """Chance that ordinary writing mixes letters and digits as much as a string does; 1 if
-    any test of the battery says that the string is not random.
+    """Chance that ordinary writing looks as random as a string does; 1 if any test of the
+    battery says that the string is not random.
 
-    The chance is bounded by Chernoff's inequality for one change of class in ten places.
+    The chance is bounded by Markov's inequality: a written string is ``r`` times likelier
+    under the generator than under the model of written strings with a chance of at most ``1 / r``.
     """
     n, changes = tests["n"], tests["changes"]
     free = tests["size"] - 1
@@ -92,10 +150,8 @@ def random_chance(tests: Column, reject_z: float = 3.3) -> Column:
     change = 2 * tests["digits"] * (1 - tests["digits"])
     runs = F.abs(changes - (n - 1) * change) / F.sqrt((n - 1) * change * (1 - change))
     serial = F.abs(tests["serial"]) * F.sqrt(n)
-    rate, usual = F.least(changes / (n - 1), F.lit(0.999)), 0.1
-    bound = F.exp(-(n - 1) * (rate * F.log(rate / usual) + (1 - rate) * F.log((1 - rate) / (1 - usual))))
-    is_random = (uneven < reject_z) & (runs < reject_z) & (serial < reject_z) & (rate > usual)
-    return F.when(is_random, bound).otherwise(1.0)
+    is_random = (uneven < reject_z) & (runs < reject_z) & (serial < reject_z)
+    return F.when(is_random, F.least(F.lit(1.0), F.exp(n * F.log(tests["size"]) - tests["cost"]))).otherwise(1.0)
 
 
 def _span(place: Column) -> Column:
@@ -109,7 +165,7 @@ def _known_spans(text: Column) -> Column:
 
 
 def _random_spans(text: Column, false_share: float) -> Column:
-    tokens = F.filter(_places(text, _TOKEN, len(PATTERNS)), lambda p: p["match"].rlike("[0-9]") & p["match"].rlike("[A-Za-z]"))
+    tokens = F.filter(_places(text, _TOKEN, len(PATTERNS)), lambda p: p["match"].rlike("[A-Za-z]"))
     tested = F.transform(tokens, lambda p: F.struct(
         _span(p).alias("span"), _once(_encoding(p["match"]), lambda e: _tested(p["match"], e)).alias("tests")))
     judged = F.transform(tested, lambda t: F.struct(t["span"].alias("span"), random_chance(t["tests"]).alias("chance")))

@@ -231,6 +231,22 @@ def test_secrets_in_known_formats_and_random_strings(spark, odd):
     assert secret_spans(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("alphabet", ["A-Za-z0-9+/", "A-Za-z0-9", "A-Z2-7", "a-z0-9", "A-Z0-9"])
+def test_most_generated_keys_are_found(spark, alphabet):
+    """The keys are made up for the test; every text also holds nine written strings."""
+    rnd, characters = random.Random(8), [c for c in map(chr, range(128)) if re.match(f"[{alphabet}]", c)]
+    written = ("usr/local/lib/python3/dist-packages ThisIsAVeryLongIdentifierName42 MAX_NUMBER_OF_RETRIES_2 "
+               "release-notes-2024-05-17-final Donaudampfschifffahrtsgesellschaft images/2023/11/header-large "
+               "test_language_of_unseen_texts_3 org/apache/spark/sql/functions 2024-05-17T10-20-30-backup")
+    lengths = [20, 24, 32, 40] * 100
+    keys = ["".join(rnd.choices(characters, k=n)) for n in lengths]
+    docs = documents(spark, [f"{written} {key}" for key in keys])
+    found = {r.doc_id: [(s.start, s.end) for s in r.random] for r in secret_spans(docs).collect()}
+    at = len(written) + 1
+    for n, least in {20: 0.75, 24: 0.85, 32: 0.95, 40: 0.95}.items():
+        assert np.mean([found[i] == [(at, at + n)] for i in range(len(keys)) if lengths[i] == n]) >= least
+
+
 def test_urls_by_rule_and_by_template(spark):
     rules = [UrlRule("block", "net"), UrlRule("allow", "ok.net", "/en/"), UrlRule("block", "a.com", "/de/"), UrlRule("block", "b.com", "/x/1")]
     urls = {"http://X.net/a?b": ("x.net", "/a", "net/", "block"), "https://www.OK.net/en/1#t": ("www.ok.net", "/en/1", "ok.net/en/", "allow"),
