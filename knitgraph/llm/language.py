@@ -37,19 +37,21 @@ def learn_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: st
     Each dictionary is filled with pieces of ``piece_chars`` characters from a sample of
     the language's texts and is at most ``dictionary_bytes`` long: that is the bound on
     what reaches the driver.  Rows without text or language are left out; repeated
-    pieces count once.  The most common language comes first.  No labelled rows give no
-    dictionaries.
+    pieces count once, also for the size of the sample, so that copies do not thin it out.
+    The most common language comes first.  No labelled rows give no dictionaries.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         F.col("lang").isNotNull() & (F.length("text") > 0))
-    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    middle = F.greatest(F.lit(1), ((F.length("text") - piece_chars) / 2).cast("int"))
+    rows = rows.select("lang", F.col("text").substr(middle, F.lit(piece_chars)).alias("piece"))
+    repeats = rows.groupBy("lang", F.xxhash64("piece").alias("key")).agg(F.count(F.lit(1)).alias("n"))
+    counted = repeats.groupBy("lang").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("different")).collect()
+    sizes = {r["lang"]: r["n"] for r in counted}
     if not sizes:
         return {}
     wanted = 3 * dictionary_bytes // piece_chars
-    rate = F.create_map(*[F.lit(x) for lang, n in sorted(sizes.items()) for x in (lang, min(1.0, wanted / n))])
-    middle = F.greatest(F.lit(1), ((F.length("text") - piece_chars) / 2).cast("int"))
-    pieces = (rows.where(stable_share(F.xxhash64("text"), seed) < rate[F.col("lang")])
-              .select("lang", F.col("text").substr(middle, F.lit(piece_chars)).alias("piece")).distinct()
+    rate = F.create_map(*[F.lit(x) for r in sorted(counted) for x in (r["lang"], min(1.0, wanted / r["different"]))])
+    pieces = (rows.where(stable_share(F.xxhash64("piece"), seed) < rate[F.col("lang")]).distinct()
               .orderBy(F.xxhash64("piece", F.lit(seed)), "lang").limit(2 * wanted * len(sizes)).collect())
     found: dict[str, list[bytes]] = {}
     for row in pieces:
