@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+# Segments that vary by page, labelled segments that were merged and rare ones without labels.
+# A path holds no question mark, so no segment has one of these names itself.
+_VARIES, _MERGED, _RARE = "?page", "?merged", "?rare"
 
 
 @dataclass(frozen=True)
@@ -47,7 +50,7 @@ def path_of(url: Column) -> Column:
 def _segment(path: Column, number: int) -> Column:
     """Path segment ``number``; one that holds a digit or is very long varies by page."""
     part = F.coalesce(F.get(F.split(F.ltrim(path, F.lit("/")), "/"), F.lit(number)), F.lit(""))
-    return F.when(part.rlike("[0-9]") | (F.length(part) > 40), "*").otherwise(part)
+    return F.when(part.rlike("[0-9]") | (F.length(part) > 40), _VARIES).otherwise(part)
 
 
 def template_purity(urls: DataFrame, min_pages: int = 20, similar_z: float = 2.0, prior_blocked: float = 0.2,
@@ -55,10 +58,10 @@ def template_purity(urls: DataFrame, min_pages: int = 20, similar_z: float = 2.0
     """``host, first, second, blocked_share`` of every path template in ``urls``.
 
     ``urls`` holds ``host, path`` and ``blocked`` (true, false, or NULL where unlabelled).
-    Below each branch, labelled segments share a wildcard (``*``) if they are seen on fewer than
-    ``min_pages`` pages or if their blocked share is within ``similar_z`` standard errors of
-    the branch's; rare segments without labels share another (``-``), so that nothing is held
-    against them.  Shares are smoothed as if ``prior_pages`` more pages had been seen
+    Below each branch, labelled segments share a wildcard (``?merged``) if they are seen on fewer
+    than ``min_pages`` pages or if their blocked share is within ``similar_z`` standard errors of
+    the branch's; rare segments without labels share another (``?rare``), so that nothing is held
+    against them.  Segments that vary by page (``?page``) are one segment, apart from both.  Shares are smoothed as if ``prior_pages`` more pages had been seen
     with a share of ``prior_blocked``.
     """
     def pooled(df: DataFrame, *by: str) -> DataFrame:
@@ -75,7 +78,7 @@ def template_purity(urls: DataFrame, min_pages: int = 20, similar_z: float = 2.0
         error = F.sqrt(F.col("labelled") * F.col("share") * (1 - F.col("share")) + 0.25)
         alike = F.abs(F.col("bad") - F.col("labelled") * F.col("share")) <= similar_z * error
         rare, labelled = F.col("pages") < min_pages, F.col("labelled") > 0
-        kept = F.when(labelled & (alike | rare), "*").when(rare, "-").otherwise(F.col(level))
+        kept = F.when(labelled & (alike | rare), _MERGED).when(rare, _RARE).otherwise(F.col(level))
         child = child.select(*above, level, kept.alias(f"{level}_kept"))
         return rows.join(child, [*above, level])
 
