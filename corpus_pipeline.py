@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knitgraph.llm.common import saved
+from knitgraph.llm.common import ROW_KEY, saved, with_row_keys
 from knitgraph.llm.decontamination import contamination
 from knitgraph.llm.quality import learn_quality, quality_score
 from knitgraph.llm.secret_scan import without_secrets
@@ -27,15 +27,20 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
-    groups = near_duplicates(docs, shingle_words=3, max_bits=2)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of every near-duplicate group: one with the smallest id, if any has an id."""
+    rows = with_row_keys(docs)
+    place = F.struct(F.col("doc_id").isNull().alias("no id"), F.col("doc_id"), F.col(ROW_KEY))
+    groups = near_duplicates(rows.select(place.alias("place"), "text"), id_col="place", shingle_words=3, max_bits=2)
+    key = F.col("place")[ROW_KEY]
+    copies = groups.where(key != F.col("component_id")[ROW_KEY]).select(key.alias(ROW_KEY))
+    return rows.join(copies, ROW_KEY, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of ten words of a benchmark item."""
-    found = contamination(docs, table(spark, data_dir, "benchmark"), window_words=10)
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_keys(docs)
+    found = contamination(rows, table(spark, data_dir, "benchmark"), window_words=10, id_col=ROW_KEY)
+    return rows.join(found.where("n_hit > 0").select(ROW_KEY), ROW_KEY, "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

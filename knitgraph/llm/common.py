@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from knitgraph.session import fresh_dir, work_dir
 
 _BUCKETS = 1 << 30
+ROW_KEY = "row key"
 
 
 def stable_share(key: Column, seed: int) -> Column:
@@ -37,6 +38,12 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_keys(df: DataFrame) -> DataFrame:
+    """``df`` with a different number for every row in ``ROW_KEY``, for tables whose ids
+    may be missing or repeated; written out, so that every read sees the same numbers."""
+    return saved(df.withColumn(ROW_KEY, F.monotonically_increasing_id()), "rows")
+
+
 def cut(df: DataFrame) -> DataFrame:
     """``df`` with its lineage replaced by a reliable checkpoint in the shared folder."""
     work_dir(df.sparkSession)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knitgraph.llm.common import crc_fold
+from knitgraph.llm.common import ROW_KEY, crc_fold, with_row_keys
 from knitgraph.llm.decontamination import contamination
 from knitgraph.llm.language import identify_language, learn_dictionaries
 from knitgraph.llm.quality import learn_quality, quality_score
@@ -71,9 +71,14 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document lie inside benchmark passages, and whose."""
-    found = contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), window_words=10)
-    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+    """How many words of every document lie inside benchmark passages, and whose.
+
+    Every row is judged on its own, also where ids are missing or repeated.
+    """
+    docs = with_row_keys(table(spark, data_dir, "documents").select("doc_id", "text"))
+    rows = docs.select(F.struct("doc_id", ROW_KEY).alias("row"), "text")
+    found = contamination(rows, table(spark, data_dir, "benchmark"), window_words=10, id_col="row")
+    return found.select("row.doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
 

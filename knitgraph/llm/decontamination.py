@@ -109,13 +109,15 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window_words: int = 10,
     return around.join(_small(passages, broadcast_rows), ["size", "passage"]).select("doc_id", "at", "size", "item_id")
 
 
-def contamination(docs: DataFrame, items: DataFrame, window_words: int = 10) -> DataFrame:
-    """``doc_id, n_words, n_hit, item_ids`` for every document.
+def contamination(docs: DataFrame, items: DataFrame, window_words: int = 10, id_col: str = "doc_id") -> DataFrame:
+    """``id, n_words, n_hit, item_ids`` for every document.
 
     ``n_hit`` counts the words inside any occurrence of a benchmark window and ``item_ids``
     lists the items concerned, as sorted strings.  A NULL or empty text has no words; rows
-    that repeat a ``doc_id`` are judged together; repeated items count once.
+    that repeat an id, or have none, are judged together; repeated items count once.
     """
+    # Inside a structure a NULL id equals another one and so finds its hits.
+    docs = docs.select(F.struct(F.col(id_col).alias("id")).alias("doc_id"), "text")
     hits = benchmark_hits(docs, items, window_words).groupBy("doc_id").agg(
         F.collect_set(F.struct("at", "size")).alias("places"),
         F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
@@ -123,5 +125,5 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = 10) ->
     hits = hits.select("doc_id", F.size(F.array_distinct(covered)).cast("long").alias("n_hit"), "item_ids")
     return (docs.select("doc_id", F.size(words(F.col("text"))).cast("long").alias("n_words"))
             .join(hits, "doc_id", "left")
-            .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
+            .select(F.col("doc_id.id").alias(id_col), "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
                     F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids")))
