@@ -4,6 +4,8 @@ materialised hand-offs."""
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable, Hashable
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,11 @@ from knitgraph.session import fresh_dir, work_dir
 _BUCKETS = 1 << 30
 ROW_KEY = "row key"
 
+# How byte-level vocabularies write bytes: visible Latin-1 characters stand for themselves,
+# the other bytes are numbered from 256 on.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_LETTERS = dict(zip([b for b in range(256) if b not in _VISIBLE], range(256, 512)))
+
 
 def stable_share(key: Column, seed: int) -> Column:
     """A number in [0, 1) that depends on ``key`` and ``seed`` only."""
@@ -50,6 +57,28 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+class RecentlyUsed(dict):
+    """Results of ``compute`` by their argument, for work that repeats.
+
+    About ``keep`` results or more are held, twice as many at most: when the newer half is full,
+    what has not been used since the last time goes.
+    """
+
+    def __init__(self, compute: Callable[[Hashable], Any], keep: int):
+        super().__init__()
+        self.compute, self.keep, self.older = compute, keep, {}
+
+    def __missing__(self, key: Hashable) -> Any:
+        found = self.older.pop(key, None)
+        if found is None:
+            found = self.compute(key)
+        if len(self) >= self.keep:
+            self.older = dict(self)
+            self.clear()
+        self[key] = found
+        return found
+
+
 def without_near_copies(texts: list[str]) -> list[int]:
     """Positions of ``texts`` that share neither of two min-hashed three-word shingles
     with an earlier text; used on bounded training samples so that one copied page does

@@ -13,10 +13,12 @@ from knitgraph.llm.quality import learn_quality, quality_score
 from knitgraph.llm.secret_scan import KINDS, secret_spans, written_spans
 from knitgraph.llm.segmentation import piece_model_file, sample_segmentations
 from knitgraph.llm.simhash import near_duplicates
+from knitgraph.llm.token_budgets import count_tokens
 from knitgraph.llm.token_files import read_token_files, token_index, tokenizer_file, write_token_files
 from knitgraph.llm.toxicity import learn_toxicity, tag_toxicity
 from knitgraph.llm.url_templates import UrlRule, judge_urls
 from knitgraph.llm.vector_search import top_k, usable, whole_numbers
+from knitgraph.llm.whitening import identity_error, whiten
 from knitgraph.plans.tables import table
 from knitgraph.session import fresh_dir
 
@@ -107,3 +109,27 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two distinct sampled segmentations of every document, seeded by its id."""
     return sample_segmentations(table(spark, data_dir, "documents"), piece_model_file(), k=2)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight strongest whitened components of every vector, and how far it lies from the mean.
+
+    Entries are whole numbers, so sums and deviations are exact.
+    """
+    vectors = table(spark, data_dir, "embeddings").where(usable(F.col("embedding"))).select(
+        "vec_id", F.transform(whole_numbers(F.col("embedding")), lambda x: x + 100_000).alias("vector"))
+    found = whiten(vectors, components=8)
+    n = F.lit(found.n).cast("long")
+    gaps = F.zip_with("vector", F.array(*map(F.lit, found.sums)).cast("array<long>"), lambda x, s: n * x - s)
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, g: total + g * g)
+    explained = F.array(*[F.lit(float(v / found.total_variance) if found.total_variance else 0.0) for v in found.variances])
+    return (found.rows.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
+                    F.get(explained.cast("array<double>"), F.col("place")).alias("explained"),
+                    F.lit(identity_error(found.rows, len(found.variances))).alias("identity_error")))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a window of 512 tokens."""
+    counted = count_tokens(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))

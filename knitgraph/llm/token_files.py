@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from knitgraph.llm.common import BYTE_LETTERS
+
 _WORDS_KEPT = 400_000
 
 
@@ -27,12 +29,6 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-# How byte-level vocabularies write bytes: visible Latin-1 characters stand for themselves,
-# the other bytes are numbered from 256 on.
-_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
-_BYTE_LETTERS = dict(zip([b for b in range(256) if b not in _VISIBLE], range(256, 512)))
-
-
 class WordEncoder:
     """Encodes whole texts with a lower-casing byte-level tokenizer that drops white space.
 
@@ -57,7 +53,7 @@ class WordEncoder:
                 low = stem
                 others.add(stem)
             elif low not in known:
-                known[low] = array("I", [t.id for t in merge(low.encode().decode("latin-1").translate(_BYTE_LETTERS))]).tobytes()
+                known[low] = array("I", [t.id for t in merge(low.encode().decode("latin-1").translate(BYTE_LETTERS))]).tobytes()
             split.append((word, low, end))
         others = [word for word in others if word not in known]
         for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
