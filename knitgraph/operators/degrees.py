@@ -43,10 +43,11 @@ def attach_degrees(edges: DataFrame, degree_table: DataFrame,
     forced (adaptive execution may still pick one once the real size is known).  A hub's
     edges share one key.  Adaptive execution splits such a key only where both sides are
     shuffled for the join, and a degree table fresh from its aggregate is not; a second key
-    that always agrees makes it so.
+    that always agrees makes it so.  It is never NULL, or Spark would test one side for that and
+    no longer see that both sides come from the same edges.
     """
     def agrees(vertex: str) -> Column:
-        return F.pmod(F.col(vertex), F.lit(1)).alias("split")
+        return F.coalesce(F.pmod(F.col(vertex), F.lit(1)), F.lit(0)).alias("split")
 
     def side(end: str) -> DataFrame:
         return degree_table.select(*by, F.col("vertex").alias(end), F.col("degree").alias(f"{end}_degree"), agrees("vertex"))
@@ -74,7 +75,9 @@ def orient_by_degree(edge_degrees: DataFrame, keep_degree: bool = False,
             F.when(keep, v).otherwise(u).alias("dst")]
     if keep_degree:
         cols.append(F.when(keep, vd).otherwise(ud).alias("dst_degree"))
-    return edge_degrees.select(*cols)
+    # Stated here, the non-null tests that joins add are the same wherever the lists are used,
+    # and adjacency lists are built once.
+    return edge_degrees.select(*cols).where("src IS NOT NULL AND dst IS NOT NULL")
 
 
 def oriented_edges(edges: DataFrame, degree_table: DataFrame | None = None,

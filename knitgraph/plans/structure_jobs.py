@@ -10,6 +10,8 @@ from knitgraph.operators import neighborhoods as N
 from knitgraph.operators import reachability
 from knitgraph.operators import structure as ST
 from knitgraph.operators import triangles as TR
+from knitgraph.operators.distances import distance_counts, distance_quantile
+from knitgraph.operators.recommendations import recommend_neighbors
 from knitgraph.plans.tables import clean_graph, raw_edges
 
 
@@ -73,3 +75,14 @@ def egonet_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def strongly_connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of mutual reachability along the direction of the raw lines."""
     return reachability.strongly_connected_components(raw_edges(spark, data_dir))
+
+
+def friend_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vertex, the ten non-neighbours that share the most neighbours with it."""
+    return recommend_neighbors(_graph(spark, data_dir), k=10)
+
+
+def effective_diameter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hops within which half and nine tenths of all connected pairs lie."""
+    counts = distance_counts(_graph(spark, data_dir))
+    return spark.createDataFrame([(q, distance_quantile(counts, q)) for q in (0.5, 0.9)], "quantile double, hops double")

@@ -119,3 +119,12 @@ def test_sorted_report_reference_format(spark, small_dir):
     coeffs = dict((r.vertex, r.coefficient) for r in edge_jobs.clustering_from_raw_lines(spark, small_dir).collect())
     assert all(float(r.line.split("\t")[1]) == coeffs[int(r.line.split("\t")[0])] for r in lines)
 
+
+
+def test_lines_are_parsed_and_lists_built_once(spark, small_dir):
+    for name in ("triangle_count", "clustering_from_raw_lines"):
+        df = getattr(edge_jobs, name)(spark, small_dir)
+        df.collect()
+        final = _plan(df).split("== Initial Plan ==")[0]
+        assert final.count("FileScan") == 1
+        assert len([line for line in final.splitlines() if "functions=[partial_collect_list" in line]) == 1
