@@ -148,7 +148,7 @@ def truss_numbers(edges: DataFrame, triangles: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- ranks and hops
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
              rounds_per_check: int = 5) -> DataFrame:
     """``(vertex, rank)``: PageRank of the undirected graph, ranks summing to 1.
 

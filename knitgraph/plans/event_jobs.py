@@ -24,6 +24,7 @@ from knitgraph.plans.tables import table
 from knitgraph.session import fresh_dir
 from knitgraph.streaming.edge_history import read_history, start_history
 from knitgraph.streaming.edge_state_merge import latest_version, present_pairs, start_merge
+from knitgraph.streaming.graph_metrics import MetricTables, start_metrics
 from knitgraph.streaming.ingest import read_ingested, start_ingest
 
 # The instant at which edge_snapshot_as_of reconstructs the edge set.
@@ -199,3 +200,23 @@ def link_prediction(spark: SparkSession, data_dir: str, learn_at=SNAPSHOT_AT, pr
     later = S.edge_state(ev).select("u", "v", F.lit(True).alias("added_later"))
     return (predict_links(now, learn_links(earlier, now)).join(later, ["u", "v"], "left")
             .withColumn("added_later", F.coalesce("added_later", F.lit(False))))
+
+
+def _followed_metrics(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> MetricTables:
+    """Ingest the events and fold them into fresh metric tables, batch by batch."""
+    base = fresh_dir(spark, "graph-metrics")
+    start_ingest(spark, f"{data_dir.rstrip('/')}/edge_events.parquet", f"{base}/events", f"{base}/quarantine",
+                 f"{base}/ingest-checkpoint").awaitTermination()
+    tables = MetricTables(spark, f"{base}/metrics")
+    start_metrics(spark, f"{base}/events", tables, f"{base}/checkpoint", max_files_per_trigger).awaitTermination()
+    return tables
+
+
+def streamed_vertex_metrics(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Degree, triangles and clustering of every vertex of the current graph, kept as events arrive."""
+    return _followed_metrics(spark, data_dir, max_files_per_trigger).vertices()
+
+
+def streamed_hourly_counts(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Adds, removes and vertices touched in every hour, kept as events arrive."""
+    return _followed_metrics(spark, data_dir, max_files_per_trigger).hours()
