@@ -3,8 +3,10 @@ materialised hand-offs."""
 
 from __future__ import annotations
 
+import sys
 import zlib
 from collections.abc import Callable, Hashable
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -57,6 +59,16 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def kept_by_worker(key: Hashable, make: Callable[[], Any]) -> Any:
+    """``make()``, done once in the life of a Python worker.
+
+    Spark runs many tasks in one worker, and each unpacks the functions of this package anew.
+    What is to outlast a task is therefore kept in a module of the worker's own.
+    """
+    store = vars(sys.modules.setdefault("knitgraph_worker_store", ModuleType("knitgraph_worker_store")))
+    return store.setdefault("kept", {}).get(key) or store["kept"].setdefault(key, make())
+
+
 class RecentlyUsed(dict):
     """Results of ``compute`` by their argument, for work that repeats.
 

@@ -8,10 +8,10 @@ Bloom filters on the document id let a reader skip stripes that cannot hold a do
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
-from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from knitgraph.llm.common import BYTE_LETTERS
+from knitgraph.llm.common import BYTE_LETTERS, RecentlyUsed, kept_by_worker
 
-_WORDS_KEPT = 400_000
+_WORDS_KEPT = 250_000
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
@@ -29,50 +29,44 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+# Letters that the tokenizer's lower-casing turns into one letter each.  A run of them is a piece
+# of its own, also before a full stop or comma.
+_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,]?)")
+
+
 class WordEncoder:
     """Encodes whole texts with a lower-casing byte-level tokenizer that drops white space.
 
     Such a tokenizer never joins characters across a space or line end, so each different
-    word is encoded once and its ids are reused.  A full stop or comma after a letter is a
-    word of its own.  A plain word, letters only, goes straight to the merge table; all else
-    goes through the whole tokenizer.
+    word is encoded once and its ids are reused.  A plain word, letters only, goes straight to
+    the merge table; all else goes through the whole tokenizer.
     """
 
     def __init__(self, tokenizer_path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.known: dict[str, bytes] = {"": b""}
-
-    def _encode_new(self, words: list[str]) -> None:
-        known, merge, split, others = self.known, self.tokenizer.model.tokenize, [], {".", ","}
-        for word in words:
-            stem, end = (word[:-1], word[-1]) if word[-1] in ".," and word[-2:-1].isalpha() else (word, "")
-            low = stem.lower()
-            if not stem.isalpha() or len(low) != len(stem) or "\u03a3" in stem or not is_normalized("NFC", stem):
-                low = stem
-                others.add(stem)
-            elif low not in known:
-                known[low] = array("I", [t.id for t in merge(low.encode().decode("latin-1").translate(BYTE_LETTERS))]).tobytes()
-            split.append((word, low, end))
-        others = [word for word in others if word not in known]
-        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
-            known[word] = array("I", found.ids).tobytes()
-        for word, stem, end in split:
-            known[word] = known[stem] + known[end]
+        self.merge = self.tokenizer.model.tokenize
+        self.known = RecentlyUsed(self._encode, _WORDS_KEPT)
+
+    def _encode(self, word: str) -> bytes:
+        plain = _PLAIN.fullmatch(word)
+        if not plain:
+            return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        stem, end = plain.groups()
+        low = stem.lower()
+        if low != word:
+            return self.known[low] + (self.known[end] if end else b"")
+        return array("I", [t.id for t in self.merge(low.encode().decode("latin-1").translate(BYTE_LETTERS))]).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """32-bit ids of each text in the machine's byte order."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > _WORDS_KEPT:
-            self.known = {"": b""}
-        known = self.known
-        self._encode_new([word for word in set().union(*split) if word not in known])
-        return [b"".join([known[word] for word in words]) for words in split]
+        find = self.known.__getitem__
+        return [b"".join(map(find, text.replace("\n", " ").split(" "))) for text in texts]
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 1,
-                      id_col: str = "doc_id", text_col: str = "text", stripe_bytes: int = 64 << 20) -> None:
+                      id_col: str = "doc_id", text_col: str = "text", stripe_bytes: int = 16 << 20) -> None:
     """Encode ``docs`` and write ``doc_id, tokens`` as ORC files under ``path``.
 
     Rows are in ascending id order over all files, in the order of the files' names.
@@ -81,7 +75,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     is written: only text is shuffled.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(tokenizer_path), array("I", [end_id]).tobytes()
+        encoder = kept_by_worker(("words", tokenizer_path), lambda: WordEncoder(tokenizer_path))
+        end = array("I", [end_id]).tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
