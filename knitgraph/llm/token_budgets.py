@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from knitgraph.llm.common import BYTE_LETTERS, RecentlyUsed
+from knitgraph.llm.common import BYTE_LETTERS, RecentlyUsed, kept_by_worker
 
 # What Unicode calls white space; no token of a byte-level vocabulary joins a word to the space after it.
 _WHITE = "\t-\r \x85\xa0  -     　"
@@ -60,8 +61,10 @@ class PrefixCounter:
 
     def _may_follow(self, before: int, token: int) -> bool:
         """Whether ``token`` may come after ``before``, or first where that is -1."""
-        text = self.letters.get(before, "") + self.letters[token]
-        return [t.id for t in self.merge(text)] == [i for i in (before, token) if i >= 0]
+        if before < 0:
+            return len(self.merge(self.letters[token])) == 1
+        found = self.merge(self.letters[before] + self.letters[token])
+        return len(found) == 2 and found[0].id == before
 
     def _counts(self, letters: str) -> list[int]:
         """Tokens of the first 0, 1, 2, ... bytes of a piece that is encoded on its own."""
@@ -103,7 +106,8 @@ class PrefixCounter:
         """Counts at the end of every character, from those at every byte."""
         if text.isascii():
             return counts[1:]
-        return [counts[i] for i in np.cumsum([len(c.encode("utf-8", "replace")) for c in text]).tolist()]
+        sizes = [1 if c < "\x80" else 2 if c < "\u0800" else 3 if c < "\U00010000" else 4 for c in text]
+        return [counts[i] for i in accumulate(sizes)]
 
     def prefixes(self, text: str) -> bytes:
         """The steps of a text; a special token counts as one where it is complete."""
@@ -130,7 +134,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     Rows with repeated or missing ids each get a row of their own.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PrefixCounter(tokenizer_path)
+        counter = kept_by_worker(("prefixes", tokenizer_path), lambda: PrefixCounter(tokenizer_path))
         for batch in batches:
             ids, texts, n_bytes = batch.columns
             steps, chars, start = [], 0, 0
