@@ -107,7 +107,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two distinct sampled segmentations of every document, seeded by its id."""
+    """Two distinct sampled segmentations of every document, seeded by its id, and whether each
+    decodes to the text it came from."""
     return sample_segmentations(table(spark, data_dir, "documents"), piece_model_file(), k=2)
 
 

@@ -13,7 +13,7 @@ different word's is built once.  The noise depends on the row's key and the seed
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,11 +23,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from knitgraph.llm.common import kept_by_worker
+
 _SPACE = "▁"
 _UNUSED = -1e8  # longer pieces with lower scores are never produced by the model
 _SLICE_CHARS = 1 << 20
 _SLOT_BITS = 19
-_SCHEMA = "id {kind}, sample int, pieces array<int>, log_probability double, log_inclusion double"
+_SCHEMA = "id {kind}, sample int, pieces array<int>, log_probability double, log_inclusion double, restored boolean"
 
 
 def piece_model_file(name: str = "piece_bpe_32k.model") -> str:
@@ -97,13 +99,12 @@ class PieceTrie:
 
 
 class WordLattices:
-    """Lattices of different words, one after the other, as tables.
+    """Lattices of different words, one after the other, as a list of edges.
 
-    Row ``p`` stands for a place in a word and column ``n`` for the edge that takes ``n + 1``
-    characters from there; an edge's number is its cell's.  Every word is followed by a place
-    for its end.  ``chance`` is an edge's probability given its start, over all ways to finish
-    the word.  A character that is no piece is an edge with the id ``-1 - character`` and is
-    written as bytes later.
+    A place is a character of a word or the end of one.  The edges from a place stand next to
+    each other, long ones first; ``edges_of`` says where they begin.  ``chance`` is an edge's
+    probability given its start, over all ways to finish the word.  A character that is no piece
+    is an edge with the id ``-1 - character`` and is written as bytes later.
     """
 
     def __init__(self, trie: PieceTrie, words: list[str]):
@@ -118,64 +119,80 @@ class WordLattices:
         inside = np.ones(len(chars), bool)
         inside[ends] = False
         self.at_end = ~inside
-        at, node, steps = np.flatnonzero(inside), np.zeros(inside.sum(), np.int64), []
+
+        found, number = [], np.zeros(len(chars), np.int64)
+        at, node, size = np.flatnonzero(inside), np.zeros(inside.sum(), np.int64), 0
         while len(at):
-            node = trie.step(node, chars[at + len(steps)])
-            hit = node > 0
-            at, node = at[hit], node[hit]
-            steps.append((at, node))
-            more = inside[at + len(steps)]
+            node = trie.step(node, chars[at + size])
+            at, node = at[node > 0], node[node > 0]
+            size += 1
+            whole = trie.piece[node] >= 0
+            start, piece, weight = at[whole], trie.piece[node[whole]], trie.weight[node[whole]]
+            if size == 1:
+                alone = inside.copy()
+                alone[start] = False
+                alone = np.flatnonzero(alone)
+                code = chars[alone]
+                found.append((alone, size, np.where(code < 128, trie.byte_ids[code & 127], -1 - code), np.full(len(alone), -12.0)))
+                number[alone] += 1
+            found.append((start, size, piece, weight))
+            number[start] += 1
+            more = inside[at + size]
             at, node = at[more], node[more]
-        self.width = len(steps)
-        piece = np.full((len(chars), self.width), -1, np.int32)
-        weight = np.full((len(chars), self.width), -np.inf)
-        for n, (at, node) in enumerate(steps):
-            piece[at, n], weight[at, n] = trie.piece[node], trie.weight[node]
-        alone = inside & (piece[:, 0] < 0)
-        piece[alone, 0] = np.where(chars[alone] < 128, trie.byte_ids[chars[alone] & 127], -1 - chars[alone])
-        weight[alone, 0] = -12.0
+        self.edges_of = np.concatenate([[0], np.cumsum(number)])
+        edges, free = self.edges_of[-1], self.edges_of[:-1].copy()
+        self.start, self.stop, self.piece = np.empty(edges, np.int32), np.empty(edges, np.int32), np.empty(edges, np.int32)
+        self.log_chance = np.empty(edges)
+        for start, size, piece, weight in reversed(found):
+            edge = free[start]
+            free[start] += 1
+            self.start[edge], self.stop[edge], self.piece[edge], self.log_chance[edge] = start, start + size, piece, weight
+
         # Sum over all ways to finish each word, from its end backwards.  Long words come
         # first, so the words that have a place ``left`` characters before their end do too.
-        total = np.zeros(len(chars) + self.width)
+        total = np.zeros(len(chars))
         for left in range(1, lengths.max() + 1):
             here = ends[:np.searchsorted(-lengths, -left, "right")] - left
-            reach = min(left, self.width)
-            ways = weight[here, :reach]
-            for n in range(reach):
-                ways[:, n] += total[here + n + 1]
-            top = ways.max(axis=1)
-            sums = top + np.log(np.exp(ways - top[:, None]).sum(axis=1))
-            weight[here, :reach] = ways - sums[:, None]
+            many = number[here]
+            groups = np.cumsum(many) - many
+            edge = np.arange(many.sum()) + np.repeat(self.edges_of[here] - groups, many)
+            ways = self.log_chance[edge] + total[self.stop[edge]]
+            top = np.maximum.reduceat(ways, groups)
+            sums = top + np.log(np.add.reduceat(np.exp(ways - np.repeat(top, many)), groups))
+            self.log_chance[edge] = np.minimum(ways - np.repeat(sums, many), 0.0)
             total[here] = sums
-        self.piece, self.log_chance = piece.ravel(), np.minimum(weight, 0.0).ravel()
         self.chance = np.exp(self.log_chance)
-        self.up_to = np.cumsum(self.chance.reshape(piece.shape), axis=1)
-        self.up_to[self.up_to > 1 - 1e-12] = 2.0
-
-    def stop(self, edge):
-        """The place where an edge ends."""
-        return edge // self.width + edge % self.width + 1
+        # The chances of a place's edges summed up, plus the place.
+        sums = np.cumsum(self.chance)
+        self.up_to = sums - np.repeat(np.concatenate([[0.0], sums])[self.edges_of[:-1]], number) + self.start
+        last = self.edges_of[1:][number > 0] - 1
+        self.up_to[last] = self.start[last] + 1.0
 
     def pick(self, place: int, dice: float, without: list[int] = ()) -> int:
         """An edge from ``place`` by its chance, leaving out the edges ``without``; -1 if none is left."""
-        chances = self.chance[place * self.width:(place + 1) * self.width].copy()
-        chances[[e - place * self.width for e in without]] = 0.0
+        first, end = self.edges_of[place:place + 2]
+        chances = self.chance[first:end].copy()
+        chances[[edge - first for edge in without]] = 0.0
         sums = chances.cumsum()
-        return -1 if sums[-1] <= 0 else int(place * self.width + np.searchsorted(sums, dice * sums[-1], "right"))
+        return -1 if sums[-1] <= 0 else int(first + np.searchsorted(sums, dice * sums[-1], "right"))
 
     def sample(self, words: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One random path through the lattice of each of ``words``: all edges, and their number per word."""
         active, at, taken = np.arange(len(words)), self.first[words], []
         counts = np.zeros(len(words), np.int64)
         while len(active):
-            dice = _uniform(keys[active] + np.uint64(len(taken)))
-            n = (self.up_to[at] < dice[:, None]).sum(axis=1)
-            taken.append((active, at * self.width + n))
+            dice = at + np.minimum(_uniform(keys[active] + np.uint64(len(taken))), 1 - 1e-9)
+            edge = self.edges_of[at]
+            later = np.flatnonzero(self.up_to[edge] <= dice)
+            while len(later):  # the first edges from a place are the likely ones
+                edge[later] += 1
+                later = later[self.up_to[edge[later]] <= dice[later]]
+            taken.append((active, edge))
             counts[active] += 1
-            at = at + n + 1
+            at = self.stop[edge]
             go = ~self.at_end[at]
             active, at = active[go], at[go]
-        path, offset = np.empty(counts.sum(), np.int64), np.cumsum(counts) - counts
+        path, offset = np.empty(counts.sum(), np.int32), np.cumsum(counts) - counts
         for step, (who, edge) in enumerate(taken):
             path[offset[who] + step] = edge
         return path, counts
@@ -217,7 +234,7 @@ def distinct_paths(lattices: WordLattices, draws: list[tuple[np.ndarray, np.ndar
             return [p for p, _ in found], [w for _, w in found], float(value)
         path, own_from, values, used = queue[highest.index(value)]
         at = own_from + int(values.argmax())
-        place = int(path[at]) // lattices.width
+        place = int(lattices.start[path[at]])
         tried = used.setdefault(at, [int(path[at])])
         word = [lattices.pick(place, rng.random(), tried)]
         if word[0] < 0:
@@ -227,9 +244,9 @@ def distinct_paths(lattices: WordLattices, draws: list[tuple[np.ndarray, np.ndar
         left = 1 - lattices.chance[tried].sum()
         values[at - own_from] = -np.inf if left < 1e-15 else _branch_values(
             np.zeros(1), np.array([np.log(left)]), lattices.log_chance[path[:at]].sum(), value, rng.random(1) + 1e-300)[0]
-        while not lattices.at_end[lattices.stop(word[-1])]:
-            word.append(lattices.pick(lattices.stop(word[-1]), rng.random()))
-        done = int(lattices.at_end[lattices.stop(path[:at])].sum()) + 1
+        while not lattices.at_end[lattices.stop[word[-1]]]:
+            word.append(lattices.pick(lattices.stop[word[-1]], rng.random()))
+        done = int(lattices.at_end[lattices.stop[path[:at]]].sum()) + 1
         edges, counts = draws[len(found)]
         follow(np.concatenate([path[:at], word, edges[counts[:done].sum():]]), at + 1, value)
 
@@ -278,16 +295,18 @@ def _segment(trie: PieceTrie, keys: list, texts: pa.StringArray, k: int, seed: i
 
 def sample_segmentations(docs: DataFrame, model_path: str, k: int = 2, sharpness: float = 1.0, seed: int = 17,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id, sample, pieces, log_probability, log_inclusion``: up to ``k`` distinct segmentations.
+    """``id, sample, pieces, log_probability, log_inclusion, restored``: up to ``k`` distinct segmentations.
 
     ``sample`` counts from 1 in the order of the perturbed values.  ``log_inclusion`` is the
     log of the probability that a segmentation is among those kept, given the sample's
     threshold; dividing by it weighs estimates over the samples without bias.  Texts with
     fewer ways to be cut give fewer rows, all with inclusion 1; a NULL or empty text has one
     segmentation without pieces.  Equal rows get equal samples.
+    Every segmentation is decoded at once, and ``restored`` tells whether that gave the text back.
     """
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = PieceTrie(model_path, sharpness)
+        trie = kept_by_worker(("pieces", model_path, sharpness), lambda: PieceTrie(model_path, sharpness))
+        spell = _decoder(model_path)
         for batch in batches:
             keys, texts = batch.column(0), batch.column(1)
             sizes, at = pc.fill_null(pc.utf8_length(texts), 0).to_pylist(), 0
@@ -298,12 +317,14 @@ def sample_segmentations(docs: DataFrame, model_path: str, k: int = 2, sharpness
                 part = keys.slice(at, to - at)
                 rows, samples, pieces, weights, inclusions = zip(
                     *_segment(trie, part.to_pylist(), texts.slice(at, to - at), k, seed), strict=True)
+                source = [(text or "").encode("utf-8", "replace") for text in texts.slice(at, to - at).to_pylist()]
+                restored = [spell(p) == source[row] for row, p in zip(rows, pieces, strict=True)]
                 offsets = np.concatenate([[0], np.cumsum([len(p) for p in pieces])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.take(pa.array(rows)), pa.array(samples, pa.int32()),
                      pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(pieces))),
-                     pa.array(weights), pa.array(inclusions)],
-                    ["id", "sample", "pieces", "log_probability", "log_inclusion"])
+                     pa.array(weights), pa.array(inclusions), pa.array(restored)],
+                    ["id", "sample", "pieces", "log_probability", "log_inclusion", "restored"])
                 at = to
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -311,14 +332,30 @@ def sample_segmentations(docs: DataFrame, model_path: str, k: int = 2, sharpness
     return rows.mapInArrow(segment, _SCHEMA.format(kind=kind)).withColumnRenamed("id", id_col)
 
 
+def _spellings(model_path: str) -> list[bytes]:
+    """The bytes that each piece stands for."""
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=model_path)
+    return [bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i) else b"" if model.is_control(i)
+            else model.id_to_piece(i).replace(_SPACE, " ").encode() for i in range(model.get_piece_size())]
+
+
+def _decoder(model_path: str) -> Callable[[np.ndarray], bytes]:
+    """Spells pieces out, without the space before the first."""
+    spelled = kept_by_worker(("spellings", model_path), lambda: _spellings(model_path)).__getitem__
+    return lambda ids: b"".join(map(spelled, ids.tolist()))[1:]
+
+
 def decode_pieces(pieces: DataFrame, model_path: str, pieces_col: str = "pieces") -> DataFrame:
-    """``pieces`` with a column ``text`` decoded from any of a text's segmentations."""
+    """``pieces`` with a column ``text``: what any of a text's segmentations spells.
+
+    The space before the first piece isn't part of the text.  No pieces spell an empty text.
+    """
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        import sentencepiece
-
-        model = sentencepiece.SentencePieceProcessor(model_file=model_path)
+        spell = _decoder(model_path)
         for ids in batches:
-            yield pd.Series([model.decode(i.tolist()) for i in ids])
+            yield pd.Series([spell(i).decode("utf-8", "replace") for i in ids], dtype=object)
 
     return pieces.withColumn("text", decode(pieces_col))

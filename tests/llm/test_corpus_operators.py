@@ -289,8 +289,8 @@ def test_samples_follow_the_lattice_and_weigh_without_bias():
     def paths(place):
         if lattice.at_end[place]:
             return [((), 1.0)]
-        edges = [e for e in range(place * lattice.width, (place + 1) * lattice.width) if lattice.chance[e] > 0]
-        return [((lattice.piece[e], *rest), lattice.chance[e] * p) for e in edges for rest, p in paths(lattice.stop(e))]
+        edges = range(*lattice.edges_of[place:place + 2])
+        return [((lattice.piece[e], *rest), lattice.chance[e] * p) for e in edges for rest, p in paths(lattice.stop[e])]
 
     chances = dict(paths(0))
     assert sum(chances.values()) == pytest.approx(1)
@@ -315,6 +315,7 @@ def test_segmentation_of_a_part_of_a_batch():
 
 def test_segmentations_decode_to_the_text(spark, odd):
     rows = decode_pieces(sample_segmentations(odd, piece_model_file(), k=2), piece_model_file()).collect()
+    assert all(r.restored for r in rows)
     assert {r.doc_id for r in rows} == set(range(len(ODD_TEXTS)))
     assert all(r.text == (ODD_TEXTS[r.doc_id] or "") for r in rows)
     assert all(r.log_inclusion <= 1e-9 for r in rows)
