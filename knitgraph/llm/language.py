@@ -57,8 +57,8 @@ def learn_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: st
     for row in pieces:
         found.setdefault(row["lang"], []).append(letters_only(row["piece"]).encode())
     common_first = sorted(found, key=lambda lang: (-sizes[lang], lang))
-    return {lang: words for lang in common_first
-            if len(words := b" ".join(found[lang])[:dictionary_bytes]) >= 8}
+    # The encoder takes no dictionary under eight bytes.
+    return {lang: b" ".join(found[lang])[:dictionary_bytes].ljust(8) for lang in common_first}
 
 
 def _encoder(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -99,7 +99,7 @@ def identify_language(text: Column, dictionaries: dict[str, bytes], min_margin:
             rows = []
             for text in texts:
                 letters = letters_only(text) if text else ""
-                if not letters or not names:
+                if not names or not any(map(str.isalpha, letters)):  # "½" is no letter
                     rows.append((UNDETERMINED, None, 0.0, 0.0))
                     continue
                 sizes = _encoded_sizes(letters.encode("utf-8", "replace"), encoders, piece_bytes)

@@ -22,6 +22,7 @@ from knitgraph.llm.common import sample_about, without_near_copies
 
 _WORD = re.compile(r"[^\W\d_]+")
 _CHAIN = 64
+_CONTEXT = 16
 _SLOTS = 1 << 18
 _WORDS_KEPT = 500_000
 _RESULT = "score double, spans array<struct<start: int, end: int, probability: double>>"
@@ -40,6 +41,16 @@ def _chains(odds: np.ndarray) -> np.ndarray:
     return padded.reshape(-1, _CHAIN)
 
 
+def _overlapping_chains(odds: np.ndarray) -> np.ndarray:
+    """The same with ``_CONTEXT`` more words on both sides, so that no phrase meets the end of its
+    chain; beyond the text there are clean words."""
+    if not len(odds):
+        return np.empty((0, _CHAIN + 2 * _CONTEXT))
+    padded = np.full(-(-len(odds) // _CHAIN) * _CHAIN + 2 * _CONTEXT, 1e-12)
+    padded[_CONTEXT:_CONTEXT + len(odds)] = odds
+    return np.lib.stride_tricks.sliding_window_view(padded, _CHAIN + 2 * _CONTEXT)[::_CHAIN]
+
+
 def forward_backward(odds: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Forward and backward odds of the toxic tag for every word of every chain.
 
@@ -75,11 +86,11 @@ class SpanTagger:
 
     def word_probabilities(self, texts: list[list[str]], known: dict[str, float]) -> list[np.ndarray]:
         """Marginal probability of the toxic tag for every word of every text."""
-        chains = [_chains(self.word_odds(words, known)) for words in texts]
+        chains = [_overlapping_chains(self.word_odds(words, known)) for words in texts]
         if not chains:
             return []
         ahead, back = forward_backward(np.vstack(chains), self.moves)
-        odds = ahead * back
+        odds = (ahead * back)[:, _CONTEXT:-_CONTEXT]
         p, at, found = odds / (1 + odds), 0, []
         for words, own in zip(texts, chains, strict=True):
             found.append(p[at:at + len(own)].ravel()[:len(words)])
@@ -111,10 +122,12 @@ def label_words(texts: list[list[str]], toxic: np.ndarray, min_share: float = 0.
             if bad >= least and bad / n_toxic >= min_ratio * (clean + 0.5) / n_clean}
 
 
-def fit_tagger(texts: list[list[str]], toxic: np.ndarray, steps: int = 60, rate: float = 0.3) -> SpanTagger:
+def fit_tagger(texts: list[list[str]], toxic: np.ndarray, whole: np.ndarray | None = None, steps: int = 60, rate: float = 0.3) -> SpanTagger:
     """Maximise the likelihood of the word tags, then fit the document score.
 
-    A word of a toxic text is tagged toxic where ``label_words`` names it or its beginning.
+    A word of a toxic text is tagged toxic where ``label_words`` names it or its beginning.  Texts
+    that aren't ``whole`` are parts of longer ones; those of toxic texts without a toxic word say
+    nothing about scores.
     """
     marks = label_words(texts, toxic)
     words = [w for text in texts for w in text]
@@ -149,6 +162,10 @@ def fit_tagger(texts: list[list[str]], toxic: np.ndarray, steps: int = 60, rate:
         moves += 0.1 * rate * grad_moves / np.sqrt(seen_m)
     tagger = SpanTagger(weights, np.exp(moves))
     x = np.array([tagger.evidence(p) for p in tagger.word_probabilities(texts, {})])
+    if whole is not None:
+        tagged = np.array([tags[end - len(text):end].any() for text, end in zip(texts, np.cumsum([len(t) for t in texts]), strict=True)])
+        telling = whole | ~toxic | tagged
+        x, toxic = x[telling], toxic[telling]
     weight = np.where(toxic, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (~toxic).sum()))
     slope, offset = 1.0, 0.0
     for _ in range(3000):
@@ -162,20 +179,25 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 3000,
                    seed: int = 3) -> SpanTagger | None:
     """Fit on ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic).
 
-    About ``sample_rows`` labelled texts of each kind, none longer than ``sample_chars``,
-    reach the driver: that bounds the training sample.  Near copies count once.  None if
-    either kind is missing.
+    About ``sample_rows`` labelled texts of each kind reach the driver, those over
+    ``sample_chars`` in parts of that length, each drawn by itself: that bounds the training
+    sample.  Near copies count once.  None if either kind is missing.
     """
-    known = docs.select("doc_id", F.length("text").alias("n")).where(f"n > 0 and n <= {sample_chars}").join(
-        labels.where(F.col("toxic").isNotNull()).select("doc_id", "toxic"), "doc_id").select("doc_id", "toxic").distinct()
-    chosen = sample_about(known.where("toxic = 1"), "doc_id", sample_rows, seed).unionByName(
-        sample_about(known.where("toxic = 0"), "doc_id", sample_rows, seed))
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "toxic").collect()
+    parts = F.explode(F.sequence(F.lit(0), F.floor((F.length("text") - 1) / sample_chars).cast("int")))
+    known = docs.where("text != ''").select("doc_id", parts.alias("part")).join(
+        labels.where(F.col("toxic").isNotNull()).select("doc_id", "toxic"), "doc_id").distinct().withColumn(
+        "key", F.when(F.col("part") == 0, F.xxhash64("doc_id")).otherwise(F.xxhash64("doc_id", "part")))
+    chosen = sample_about(known.where("toxic = 1"), "key", sample_rows, seed).unionByName(
+        sample_about(known.where("toxic = 0"), "key", sample_rows, seed)).drop("key")
+    piece = F.col("text").substr(F.col("part") * sample_chars + 1, F.lit(sample_chars))
+    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+            .select("doc_id", "part", "toxic", piece.alias("text"), (F.length("text") <= sample_chars).alias("whole"))
+            .orderBy("doc_id", "part", "toxic").collect())
     rows = [rows[i] for i in without_near_copies([r["text"] for r in rows])]
     toxic = np.array([r["toxic"] == 1 for r in rows], bool)
     if not toxic.any() or toxic.all():
         return None
-    return fit_tagger([_WORD.findall(r["text"].lower()) for r in rows], toxic)
+    return fit_tagger([_WORD.findall(r["text"].lower()) for r in rows], toxic, np.array([r["whole"] for r in rows], bool))
 
 
 def tag_toxicity(text: Column, tagger: SpanTagger | None, min_probability: float = 0.5) -> Column:
