@@ -98,7 +98,11 @@ def adjacency_lists(oriented: DataFrame) -> DataFrame:
 def ranked_adjacency(edges: DataFrame, degree_table: DataFrame | None = None,
                      by: tuple[str, ...] = ()) -> DataFrame:
     """``(vertex, out)``: out-neighbours of each vertex in ascending rank order."""
-    oriented = oriented_edges(edges, degree_table, keep_degree=True, by=by)
+    return ranked_lists(oriented_edges(edges, degree_table, keep_degree=True, by=by), by)
+
+
+def ranked_lists(oriented: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """The same from edges that are already oriented, with ``dst_degree``."""
     return (oriented.groupBy(*by, "src")
             .agg(F.sort_array(F.collect_list(F.struct("dst_degree", "dst"))).alias("out"))
             .select(*by, F.col("src").alias("vertex"),

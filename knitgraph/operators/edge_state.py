@@ -52,9 +52,17 @@ def pair_events(events: DataFrame) -> DataFrame:
 def edge_state(events: DataFrame, before=None) -> DataFrame:
     """Present pairs ``(u, v, added_at)`` after the valid, distinct ``events``.
 
+    ``added_at`` is the event time of the pair's start, see :func:`edge_starts`.
+    """
+    return edge_starts(events, before).select("u", "v", F.col("start.event_time").alias("added_at"))
+
+
+def edge_starts(events: DataFrame, before=None) -> DataFrame:
+    """Present pairs ``(u, v, start)``, with event time and id of the add that started each.
+
     ``before`` (a timestamp literal or string) keeps only events with an earlier event
-    time.  ``added_at`` is the time of the earliest add since which the pair stayed
-    present: the first add after its last remove.
+    time.  A pair starts with the earliest add since which it stayed present: the first
+    add after its last remove.
     """
     pe = pair_events(events)
     if before is not None:
@@ -64,10 +72,10 @@ def edge_state(events: DataFrame, before=None) -> DataFrame:
             .agg(F.max(F.struct("event_time", "event_id", "op")).alias("last"),
                  F.max(F.when(F.col("op") == "remove", key)).alias("last_remove"))
             .where(F.col("last.op") == "add"))
-    adds = pe.where(F.col("op") == "add").select("u", "v", key.alias("k"), "event_time")
+    adds = pe.where(F.col("op") == "add").select("u", "v", key.alias("k"))
     since = (adds.join(last.select("u", "v", "last_remove"), ["u", "v"])
              .where(F.col("last_remove").isNull() | (F.col("k") > F.col("last_remove")))
-             .groupBy("u", "v").agg(F.min("event_time").alias("added_at")))
+             .groupBy("u", "v").agg(F.min("k").alias("start")))
     return since
 
 

@@ -1,8 +1,8 @@
 """Estimates for graphs too large to count exactly, each in one distributed pass.
 
 Sampling is by a seeded 64-bit hash of the sampled item, so reruns repeat and every
-task decides alone, with no driver-side sample.  Each estimate has one sampling share
-that holds for graphs of every size.
+task decides alone, with no driver-side sample.  Triangles are estimated from a fixed number of
+wedges; the other samples are a fixed share of the graph.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knitgraph.operators.clustering import coefficient
-from knitgraph.operators.degrees import degrees
+from knitgraph.operators.degrees import degrees, oriented_edges, ranked_lists, wedge_count
+from knitgraph.operators.structure import _cut
 from knitgraph.operators.triangles import closing_sets
 
 SEED = 42
@@ -57,16 +58,45 @@ def heavy_hitters(degree_table: DataFrame, phi: float = 0.001, eps: float = 0.00
             .select("vertex", F.col("degree").cast("double").alias("degree_estimate")))
 
 
+def draw_wedges(lists: DataFrame, share: Column, seed: int = SEED) -> DataFrame:
+    """``(mid, top)``: the ends of degree-ordered wedges drawn from adjacency lists ``(vertex, out)``.
+
+    A vertex gives ``share`` of its wedges, rounded up or down at random so that the mean is right.
+    Its wedges are cut into as many stretches as it gives, and one is drawn from each; with a share
+    of 1 every wedge is drawn exactly once.
+    """
+    def uniform(*cols) -> Column:
+        return (F.xxhash64(F.lit(seed), *cols).cast("double") + _SCALE) / (2 * _SCALE)
+
+    d = F.size("out").cast("long")
+    some = (lists.select("vertex", "out", d.alias("d"), F.expr("size(out) * (size(out) - 1L) div 2").alias("wedges"))
+            .where("wedges > 0")
+            .withColumn("draws", F.floor(F.col("wedges") * share + uniform("vertex"))).where("draws > 0")
+            .withColumn("draw", F.explode(F.sequence(F.lit(0).cast("long"), F.col("draws") - 1))))
+    place = F.floor((F.col("draw") + uniform("vertex", "draw")) * F.col("wedges") / F.col("draws"))
+    some = some.withColumn("place", F.least(place, F.col("wedges") - 1))
+    # Places 0 to d - 1 pair every neighbour with the next one, the following d with the next but one, and so on.
+    one = F.col("place") % F.col("d")
+    other = (one + F.expr("place div d") + 1) % F.col("d")
+    return some.select(F.get("out", F.least(one, other).cast("int")).alias("mid"),
+                       F.get("out", F.greatest(one, other).cast("int")).alias("top"))
+
+
 def triangle_estimate(edges: DataFrame, degree_table: DataFrame | None = None,
-                      p: float = 0.75, seed: int = SEED) -> DataFrame:
-    """One row ``triangles_estimate``: triangles closed by sampled oriented edges, scaled.
+                      wedges: int = 1_000_000, seed: int = SEED) -> DataFrame:
+    """One row ``triangles_estimate``: closed wedges among about ``wedges`` drawn ones, scaled.
 
-    Every triangle is found from exactly one oriented edge (its two lowest corners), so
-    keeping each oriented edge with probability p and dividing by p is unbiased.
+    Every triangle closes exactly one degree-ordered wedge, at its lowest-ranked corner, and all
+    wedges are as likely to be drawn, so the estimate is unbiased.  Its relative error is about
+    ``sqrt((1 - c) / (c * wedges))`` where a share c of the wedges is closed, whatever the size of
+    the graph; one that has no more wedges than are to be drawn is counted exactly.
     """
-    sets = closing_sets(edges, degree_table).where(keep(p, F.col("low"), F.col("mid"), seed=seed))
-    return sets.agg((F.coalesce(F.sum(F.size("tops")), F.lit(0)).cast("double") / F.lit(p))
-                    .alias("triangles_estimate"))
+    oriented = _cut(oriented_edges(edges, degree_table, keep_degree=True))
+    total = wedge_count(oriented).first().wedges
+    share = min(1.0, wedges / max(total, 1))
+    drawn = draw_wedges(ranked_lists(oriented), F.lit(share), seed)
+    closed = drawn.join(oriented.select(F.col("src").alias("mid"), F.col("dst").alias("top")), ["mid", "top"])
+    return closed.agg((F.count(F.lit(1)) / F.lit(share)).alias("triangles_estimate"))
 
 
 def vertex_triangle_estimate(edges: DataFrame, p: float = 0.5,

@@ -19,9 +19,11 @@ from knitgraph.operators import triangles as TR
 from knitgraph.operators.combine import side_by_side
 from knitgraph.operators.edges import both_directions
 from knitgraph.operators.link_prediction import learn_links, predict_links
+from knitgraph.operators.rapid_triangles import rapid_triangles as triangles_within
 from knitgraph.operators.structure import _cut
 from knitgraph.plans.tables import table
 from knitgraph.session import fresh_dir
+from knitgraph.streaming.daily_components import load_new_days, read_changes, store_arrivals
 from knitgraph.streaming.edge_history import read_history, start_history
 from knitgraph.streaming.edge_state_merge import latest_version, present_pairs, start_merge
 from knitgraph.streaming.graph_metrics import MetricTables, start_metrics
@@ -146,6 +148,19 @@ def triadic_closure_rate(spark: SparkSession, data_dir: str,
                                       F.col("new_edges").cast("double")).alias("rate"))
 
 
+def rapid_triangles(spark: SparkSession, data_dir: str, within_days: int = 7) -> DataFrame:
+    """Groups of three that linked up within a week, and who introduced the other two."""
+    return triangles_within(S.edge_starts(events(spark, data_dir)), within_days * 86_400)
+
+
+def daily_component_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vertex whose group of linked vertices changed, day by day as events arrived."""
+    base = fresh_dir(spark, "daily-components")
+    store_arrivals(events(spark, data_dir), f"{base}/arrivals")
+    load_new_days(spark, f"{base}/arrivals", f"{base}/changes")
+    return read_changes(spark, f"{base}/changes")
+
+
 def event_stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the stored events as a stream, exactly once, and return the event table.
 

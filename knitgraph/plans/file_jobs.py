@@ -17,6 +17,7 @@ from knitgraph.operators import degrees as D
 from knitgraph.operators import triangles as TR
 from knitgraph.operators.combine import side_by_side
 from knitgraph.operators.edges import simplify_graph
+from knitgraph.operators.numbering import number_edges, number_vertices
 from knitgraph.plans.tables import edge_lines
 from knitgraph.session import fresh_dir
 from knitgraph.sources import tsv
@@ -24,6 +25,7 @@ from knitgraph.sources.edge_text import malformed_lines, read_edge_list
 
 REFUSE = "errorifexists"
 _TRIANGLES = T.StructType([T.StructField(c, T.LongType(), False) for c in ("u", "v", "center")])
+_NUMBERS = T.StructType([T.StructField(c, T.LongType(), False) for c in ("number", "vertex")])
 
 
 def write_totals(totals: DataFrame, path: str, mode: str) -> None:
@@ -74,6 +76,19 @@ def rate_clustering(degrees: DataFrame, triangles: DataFrame, out_dir: str, mode
     return tsv.read_vertex_table(degrees.sparkSession, f"{out_dir}/coefficients", "coefficient", T.DoubleType())
 
 
+def export_numbered(edges: DataFrame, out_dir: str, mode: str = REFUSE) -> DataFrame:
+    """Write ``dictionary``, a small number and the id of every vertex, and ``numbered_edges``, every
+    edge as two such numbers, for tools that are limited to 32-bit ids."""
+    tsv.write_tsv(number_vertices(D.degrees(edges)), f"{out_dir}/dictionary", mode)
+    dictionary = tsv.read_tsv(edges.sparkSession, f"{out_dir}/dictionary", _NUMBERS)
+    tsv.write_tsv(number_edges(edges, dictionary).select("low_number", "high_number"), f"{out_dir}/numbered_edges", mode)
+    numbered = tsv.read_edges_tsv(edges.sparkSession, f"{out_dir}/numbered_edges")
+    low, high = [dictionary.select(F.col("number").alias(end), F.col("vertex").alias(name))
+                 for end, name in (("u", "low_vertex"), ("v", "high_vertex"))]
+    return numbered.join(low, "u").join(high, "v").select(
+        F.col("u").alias("low_number"), F.col("v").alias("high_number"), "low_vertex", "high_vertex")
+
+
 # ---------------------------------------------------------------- over the edge_lines table
 
 
@@ -103,3 +118,8 @@ def clustering_files(spark: SparkSession, data_dir: str) -> DataFrame:
     edges, out_dir = _cleaned(spark, data_dir)
     degrees = count_degrees(edges, out_dir)
     return rate_clustering(degrees, count_triangles(edges, degrees, out_dir), out_dir)
+
+
+def compact_id_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned graph under numbers from 1 to n, read back from its files with the original ids."""
+    return export_numbered(*_cleaned(spark, data_dir))

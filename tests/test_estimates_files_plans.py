@@ -5,7 +5,9 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from graphs import edges_df
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from knitgraph.operators import degrees as D
 from knitgraph.operators import estimates as X
@@ -44,13 +46,39 @@ def test_heavy_hitters_bounds(graph):
 
 def test_triangle_estimate_sampled(graph):
     exact = TR.triangle_total(graph).first().triangles
-    assert X.triangle_estimate(graph, p=1.0).first().triangles_estimate == exact
+    assert X.triangle_estimate(graph).first().triangles_estimate == exact
+    wedges = D.wedge_count(D.oriented_edges(graph)).first().wedges
     for seed in (1, 2, 3):
-        sampled = X.triangle_estimate(graph, seed=seed).first().triangles_estimate
+        sampled = X.triangle_estimate(graph, wedges=wedges * 3 // 4, seed=seed).first().triangles_estimate
         assert sampled != exact
         assert abs(sampled - exact) <= 0.05 * exact
 
 
+@pytest.mark.parametrize("size", [2, 3, 6, 7])
+def test_a_full_draw_has_every_wedge_once(spark, size):
+    lists = spark.createDataFrame([(0, list(range(size))), (1, [])], "vertex long, out array<long>")
+    drawn = [tuple(r) for r in X.draw_wedges(lists, F.lit(1.0)).collect()]
+    assert sorted(drawn) == [(a, b) for a in range(size) for b in range(a + 1, size)]
+
+
+def test_small_draws_are_right_on_average(spark):
+    """A tenth of the wedges of a graph of triangles and open wedges, drawn with many seeds."""
+    closed = [(10 * i + a, 10 * i + b) for i in range(40) for a, b in ((0, 1), (0, 2), (1, 2))]
+    graph = edges_df(spark, closed + [(10 * i + 1, 10 * i + 5) for i in range(40)]).cache()
+    got = [X.triangle_estimate(graph, wedges=20, seed=seed).first().triangles_estimate for seed in range(12)]
+    assert len(set(got)) > 1
+    assert abs(sum(got) / len(got) - 40) < 12
+
+
+def test_vertex_triangle_estimate(graph):
+    """Every estimate belongs to a vertex in a triangle; with all edges sampled it is exact."""
+    exact = {r.vertex: r.triangles for r in TR.vertex_triangles(graph).collect()}
+    assert {r.vertex: r.triangles_estimate for r in X.vertex_triangle_estimate(graph, p=1.0).collect()} == exact
+    half = {r.vertex: r.triangles_estimate for r in X.vertex_triangle_estimate(graph, p=0.5).collect()}
+    assert half.keys() <= exact.keys()
+    assert sum(half.values()) == pytest.approx(sum(exact.values()), rel=0.15)
+
+
 def test_average_clustering_estimate(spark, small_dir):
     exact = edge_jobs.average_clustering(spark, small_dir).first().all_average
     est = estimate_jobs.approx_average_clustering(spark, small_dir).first().average_estimate
