@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from knitgraph.llm.common import cut
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 # Segments that vary by page, labelled segments that were merged and rare ones without labels.
@@ -47,49 +49,53 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, _PARTS, 2), F.lit(""))
 
 
-def _segment(path: Column, number: int) -> Column:
-    """Path segment ``number``; one that holds a digit or is very long varies by page."""
-    part = F.coalesce(F.get(F.split(F.ltrim(path, F.lit("/")), "/"), F.lit(number)), F.lit(""))
-    return F.when(part.rlike("[0-9]") | (F.length(part) > 40), _VARIES).otherwise(part)
+def _segments(path: Column) -> Column:
+    """All segments of a path; those that hold a digit or are very long vary by page."""
+    def named(part: Column) -> Column:
+        return F.when(part.rlike("[0-9]") | (F.length(part) > 40), _VARIES).otherwise(part)
+
+    return F.transform(F.split(F.ltrim(path, F.lit("/")), "/"), named)
 
 
 def template_purity(urls: DataFrame, min_pages: int = 20, similar_z: float = 2.0, prior_blocked: float = 0.2,
                     prior_pages: float = 5.0) -> DataFrame:
-    """``host, first, second, blocked_share`` of every path template in ``urls``.
+    """``host, segments, template, blocked_share`` of every path in ``urls``.
 
-    ``urls`` holds ``host, path`` and ``blocked`` (true, false, or NULL where unlabelled).
+    ``urls`` holds ``host, segments`` and ``blocked`` (true, false, or NULL where unlabelled).
+    Each host's tree grows level by level, down to the last segment.  A branch is divided while it
+    holds both blocked pages and pages without a label: in any other, all pages are decided alike.
     Below each branch, labelled segments share a wildcard (``?merged``) if they are seen on fewer
     than ``min_pages`` pages or if their blocked share is within ``similar_z`` standard errors of
     the branch's; rare segments without labels share another (``?rare``), so that nothing is held
-    against them.  Segments that vary by page (``?page``) are one segment, apart from both.  Shares are smoothed as if ``prior_pages`` more pages had been seen
-    with a share of ``prior_blocked``.
+    against them.  Segments that vary by page (``?page``) are one segment, apart from both.  Shares
+    are smoothed as if ``prior_pages`` more pages had been seen with a share of ``prior_blocked``.
     """
     def pooled(df: DataFrame, *by: str) -> DataFrame:
-        return df.groupBy(*by).agg(*[F.sum(c).alias(c) for c in ("pages", "labelled", "bad")])
+        return df.groupBy(*by).agg(*[F.sum(c).alias(c) for c in ("pages", "labelled", "bad")],
+                                   F.max(F.size("segments")).alias("depth"))
 
-    leaves = urls.groupBy("host", _segment(F.col("path"), 0).alias("first"), _segment(F.col("path"), 1).alias("second")).agg(
+    tree = cut(urls.groupBy("host", "segments").agg(
         F.count(F.lit(1)).alias("pages"), F.count("blocked").alias("labelled"),
-        F.coalesce(F.sum(F.col("blocked").cast("long")), F.lit(0)).alias("bad"))
-
-    def merged(rows: DataFrame, above: list[str], level: str) -> DataFrame:
-        """``rows`` with a column ``<level>_kept``: the segment, or a wildcard where it merges."""
-        branch = pooled(rows, *above).select(*above, F.try_divide("bad", "labelled").alias("share"))
-        child = pooled(rows, *above, level).join(branch, above)
+        F.coalesce(F.sum(F.col("blocked").cast("long")), F.lit(0)).alias("bad")).withColumn("template", F.col("host")))
+    level = 0
+    while True:
+        mixed = (F.col("bad") > 0) & (F.col("labelled") < F.col("pages")) & (F.col("depth") > level)
+        branches = cut(pooled(tree, "template").where(mixed).select("template", (F.col("bad") / F.col("labelled")).alias("share")))
+        if branches.isEmpty():
+            break
+        segment = F.coalesce(F.get("segments", F.lit(level)), F.lit("")).alias("segment")
+        child = pooled(tree.select("*", segment), "template", "segment").join(branches, "template")
         error = F.sqrt(F.col("labelled") * F.col("share") * (1 - F.col("share")) + 0.25)
         alike = F.abs(F.col("bad") - F.col("labelled") * F.col("share")) <= similar_z * error
         rare, labelled = F.col("pages") < min_pages, F.col("labelled") > 0
-        kept = F.when(labelled & (alike | rare), _MERGED).when(rare, _RARE).otherwise(F.col(level))
-        child = child.select(*above, level, kept.alias(f"{level}_kept"))
-        return rows.join(child, [*above, level])
-
-    tree = merged(leaves, ["host"], "first")
-    tree = merged(tree, ["host", "first_kept"], "second")
+        kept = F.when(labelled & (alike | rare), _MERGED).when(rare, _RARE).otherwise(F.col("segment"))
+        longer = child.select("template", "segment", F.concat_ws("/", "template", kept).alias("longer"))
+        tree = cut(tree.select("*", segment).join(longer, ["template", "segment"], "left")
+                   .withColumn("template", F.coalesce("longer", "template")).drop("segment", "longer"))
+        level += 1
     share = (F.col("bad") + prior_pages * prior_blocked) / (F.col("labelled") + prior_pages)
-    templates = pooled(tree, "host", "first_kept", "second_kept").select(
-        "host", "first_kept", "second_kept", share.alias("blocked_share"))
-    return tree.select("host", "first", "second", "first_kept", "second_kept").join(
-        templates, ["host", "first_kept", "second_kept"]).select(
-        "host", "first", "second", F.concat_ws("/", "host", "first_kept", "second_kept").alias("template"), "blocked_share")
+    templates = pooled(tree, "template").select("template", share.alias("blocked_share"))
+    return tree.select("host", "segments", "template").join(templates, "template")
 
 
 def judge_urls(pages: DataFrame, rules: list[UrlRule], reject_at: float = 0.8, id_col: str = "page_id",
@@ -106,8 +112,8 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], reject_at: float = 0.8, i
         fits = r.fits(F.col("host"), F.col("path"))
         rule, verdict = F.when(fits, r.name).otherwise(rule), F.when(fits, r.verdict).otherwise(verdict)
     rows = rows.select("*", rule.alias("rule"), verdict.alias("ruled"))
-    purity = template_purity(rows.select("host", "path", (F.col("ruled") == "block").alias("blocked")))
-    keyed = rows.select("*", _segment(F.col("path"), 0).alias("first"), _segment(F.col("path"), 1).alias("second"))
+    keyed = rows.withColumn("segments", _segments(F.col("path")))
+    purity = template_purity(keyed.select("host", "segments", (F.col("ruled") == "block").alias("blocked")))
     own = F.when(F.col("blocked_share") >= reject_at, "block").otherwise("allow")
-    return keyed.join(purity, ["host", "first", "second"]).select(
+    return keyed.join(purity, ["host", "segments"]).select(
         id_col, "host", "path", "rule", F.coalesce("ruled", own).alias("verdict"), "template", "blocked_share")
