@@ -11,6 +11,8 @@ from knitgraph.operators import reachability
 from knitgraph.operators import structure as ST
 from knitgraph.operators import triangles as TR
 from knitgraph.operators.distances import distance_counts, distance_quantile
+from knitgraph.operators.lookalikes import lookalikes
+from knitgraph.operators.random_graphs import triangle_significance as compare_with_chance
 from knitgraph.operators.recommendations import recommend_neighbors
 from knitgraph.plans.tables import clean_graph, raw_edges
 
@@ -86,3 +88,13 @@ def effective_diameter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hops within which half and nine tenths of all connected pairs lie."""
     counts = distance_counts(_graph(spark, data_dir))
     return spark.createDataFrame([(q, distance_quantile(counts, q)) for q in (0.5, 0.9)], "quantile double, hops double")
+
+
+def lookalike_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs with three or more common neighbours that are half of all their neighbours or more."""
+    return lookalikes(_graph(spark, data_dir), min_common=3, min_similarity=0.5)
+
+
+def triangle_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The triangle total against that of random graphs with the same degrees."""
+    return compare_with_chance(_graph(spark, data_dir))
