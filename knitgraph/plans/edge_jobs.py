@@ -296,11 +296,11 @@ def degree_assortativity(spark: SparkSession, data_dir: str) -> DataFrame:
 def average_neighbor_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     g = clean_graph(spark, data_dir)
     deg = D.degrees(g)
-    arcs = E.both_directions(g)
-    nd = (arcs.join(deg.select(F.col("vertex").alias("y"), F.col("degree").alias("dy")), "y")
-          .groupBy("x").agg(F.avg(F.col("dy").cast("double")).alias("neighbor_degree")))
-    return (deg.join(nd.withColumnRenamed("x", "vertex"), "vertex")
-            .select("vertex", "degree", "neighbor_degree"))
+    ends = D.attach_degrees(g, deg).select(F.explode(F.array(
+        F.struct(F.col("u").alias("vertex"), F.col("v_degree").alias("near")),
+        F.struct(F.col("v").alias("vertex"), F.col("u_degree").alias("near")))).alias("end"))
+    return (ends.groupBy("end.vertex")
+            .agg(F.count(F.lit(1)).alias("degree"), F.avg(F.col("end.near").cast("double")).alias("neighbor_degree")))
 
 
 # ---------------------------------------------------------------- file hand-offs
