@@ -2,11 +2,24 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from graphs import edges_df
+from knitgraph.operators import structure as ST
 from knitgraph.plans import edge_jobs
 
 
+def test_ranks_settle_in_few_rounds(spark, monkeypatch):
+    # A comb: every vertex of a path has a leaf, so ranks travel far.
+    edges = edges_df(spark, [(i, i + 1) for i in range(60)] + [(i, i + 1000) for i in range(0, 61, 3)])
+    cuts, cut = [], ST._cut
+    monkeypatch.setattr(ST, "_cut", lambda df: cuts.append(df.columns) or cut(df))
+    ranks = ST.pagerank(edges)
+    assert ranks.agg(F.sum("rank")).first()[0] == pytest.approx(1.0)
+    assert cuts.count(["vertex", "rank"]) <= 9
+
+
 def test_neighbor_degrees_split_a_hub_over_tasks(spark, monkeypatch):
     settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.autoBroadcastJoinThreshold": "-1",
                 "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
