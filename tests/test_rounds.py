@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from graphs import edges_df
 from knitgraph.operators import structure as ST
+from knitgraph.operators.degrees import degrees
+from knitgraph.operators.edges import both_directions
 from knitgraph.plans import edge_jobs
 
 
@@ -20,6 +22,18 @@ def test_ranks_settle_in_few_rounds(spark, monkeypatch):
     assert cuts.count(["vertex", "rank"]) <= 9
 
 
+def test_labels_pass_in_lists_that_a_hub_does_not_lengthen(spark, monkeypatch):
+    hub = edges_df(spark, [(0, i) for i in range(1, 5001)] + [(1, 2)])
+    cuts, cut = [], ST._cut
+    monkeypatch.setattr(ST, "_cut", lambda df: cuts.append(cut(df)) or cuts[-1])
+    assert ST.label_propagation(hub, rounds=1).where("vertex > 2 AND label = 0").count() == 4998
+    lists = next(df for df in cuts if "ys" in df.columns)
+    assert lists.agg(F.max(F.size("ys"))).first()[0] < 1024
+    arcs = lists.select("x", F.explode("ys").alias("y"))
+    assert arcs.count() == 10_002 and arcs.exceptAll(both_directions(hub)).isEmpty()
+    assert lists.count() < degrees(hub).count() + 20
+
+
 def test_neighbor_degrees_split_a_hub_over_tasks(spark, monkeypatch):
     settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.autoBroadcastJoinThreshold": "-1",
                 "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
