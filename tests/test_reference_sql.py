@@ -6,11 +6,11 @@ import duckdb
 import pytest
 
 from conftest import assert_same_rows
-from knitgraph.plans import edge_jobs, event_jobs, file_jobs, metric_jobs, order_jobs
+from knitgraph.plans import edge_jobs, event_jobs, file_jobs, metric_jobs, order_jobs, structure_jobs
 from knitgraph.plans.reference_sql import available, reference_sql
 
 TABLES = ["edge_lines", "edge_events", "metric_lines", "lineitem"]
-MODULES = [edge_jobs, metric_jobs, event_jobs, order_jobs, file_jobs]
+MODULES = [edge_jobs, metric_jobs, event_jobs, order_jobs, file_jobs, structure_jobs]
 
 
 def job(name):
