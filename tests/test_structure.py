@@ -131,3 +131,11 @@ def test_hops_and_labels(graph):
             new[x] = min(v for v, k in c.items() if k == top)
         lab = new
     assert {r.vertex: r.label for r in ST.label_propagation(g, 10).collect()} == lab
+
+
+def test_core_numbers_of_a_long_path_take_few_jobs(spark, monkeypatch):
+    cuts, cut = [], ST._cut
+    monkeypatch.setattr(ST, "_cut", lambda df: cuts.append(1) or cut(df))
+    cores = ST.core_numbers(edges_df(spark, [(i, i + 1) for i in range(40)])).collect()
+    assert sorted(cores) == [(i, 1) for i in range(41)]
+    assert len(cuts) <= 10
