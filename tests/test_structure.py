@@ -139,3 +139,12 @@ def test_core_numbers_of_a_long_path_take_few_jobs(spark, monkeypatch):
     cores = ST.core_numbers(edges_df(spark, [(i, i + 1) for i in range(40)])).collect()
     assert sorted(cores) == [(i, 1) for i in range(41)]
     assert len(cuts) <= 10
+
+
+def test_a_truss_round_reads_one_narrow_row_per_triangle(spark, monkeypatch):
+    tables, cut = [], ST._cut
+    monkeypatch.setattr(ST, "_cut", lambda df: tables.append(cut(df)) or tables[-1])
+    g = edges_df(spark, [(a, b) for a in range(6) for b in range(a + 1, 6)] + [(5, 6)])
+    found = {(r.u, r.v): r.truss for r in ST.truss_numbers(g, list_triangles(g)).collect()}
+    assert found == {(a, b): 6 for a in range(6) for b in range(a + 1, 6)} | {(5, 6): 2}
+    assert max(t.count() for t in tables) == 20
