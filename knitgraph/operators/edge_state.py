@@ -79,21 +79,22 @@ def edge_starts(events: DataFrame, before=None) -> DataFrame:
     return since
 
 
-def daily_present_pairs(events: DataFrame, first_day, last_day) -> DataFrame:
-    """``(day, u, v)``: pairs present at the end of each UTC day in [first_day, last_day].
+def daily_spans(events: DataFrame, first_day, last_day) -> DataFrame:
+    """``(u, v, start, end)``: stretches of UTC days in [first_day, last_day] at whose ends a pair was present.
 
     Each pair's events are first reduced to its last event per day (a partial
     aggregate); a window over those few rows per pair (at most one per day) then
-    spreads every add over the days until the pair's next change.
+    stretches every add until the day before the pair's next change.
     """
     pe = pair_events(events).withColumn("day", utc_day(F.col("event_time")))
     per_day = (pe.groupBy("u", "v", "day")
                .agg(F.max(F.struct("event_time", "event_id", "op")).alias("last")))
     w = Window.partitionBy("u", "v").orderBy("day")
-    spans = (per_day.select("u", "v", "day", F.col("last.op").alias("op"),
-                            F.lead("day").over(w).alias("next_day"))
+    # An add after an add goes on with the same stretch.
+    changes = (per_day.select("u", "v", "day", F.col("last.op").alias("op"), F.lag("last.op").over(w).alias("before"))
+               .where(~F.col("op").eqNullSafe(F.col("before"))))
+    spans = (changes.select("u", "v", "day", "op", F.lead("day").over(w).alias("next_day"))
              .where(F.col("op") == "add"))
     end = F.coalesce(F.date_sub("next_day", 1), F.lit(last_day).cast("date"))
     start = F.greatest("day", F.lit(first_day).cast("date"))
-    return (spans.where(start <= end)
-            .select(F.explode(F.sequence(start, end)).alias("day"), "u", "v"))
+    return spans.where(start <= end).select("u", "v", start.alias("start"), end.alias("end"))

@@ -20,6 +20,7 @@ from knitgraph.operators.combine import side_by_side
 from knitgraph.operators.edges import both_directions
 from knitgraph.operators.link_prediction import learn_links, predict_links
 from knitgraph.operators.rapid_triangles import rapid_triangles as triangles_within
+from knitgraph.operators.snapshots import daily_totals
 from knitgraph.operators.structure import _cut
 from knitgraph.plans.tables import table
 from knitgraph.session import fresh_dir
@@ -97,23 +98,17 @@ def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_triangle_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edges and triangles present at the end of every UTC day of the event range.
 
-    All daily graphs are counted in one plan: ``day`` is an extra key of every join
-    and aggregate of the triangle operator.  The day range is one scalar aggregate.
+    Every pair is held once with the days on which it was present, not once a day.  The day
+    range is one scalar aggregate.
     """
     ev = events(spark, data_dir)
     first_day, last_day = ev.agg(F.min(S.utc_day(F.col("event_time"))),
                                  F.max(S.utc_day(F.col("event_time")))).first()
-    schema = "day date, edges bigint, triangles bigint"
     if first_day is None:
-        return spark.createDataFrame([], schema)
-    pairs = S.daily_present_pairs(ev, first_day, last_day)
+        return spark.createDataFrame([], "day date, edges bigint, triangles bigint")
     days = spark.range(1).select(F.explode(F.sequence(
         F.lit(first_day), F.lit(last_day))).alias("day"))
-    edge_counts = pairs.groupBy("day").agg(F.count(F.lit(1)).alias("edges"))
-    tri = TR.triangle_total(pairs, by=("day",))
-    return (days.join(edge_counts, "day", "left").join(tri, "day", "left")
-            .select("day", F.coalesce("edges", F.lit(0)).cast("bigint").alias("edges"),
-                    F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles")))
+    return daily_totals(_cut(S.daily_spans(ev, first_day, last_day)), days)
 
 
 def triadic_closure_rate(spark: SparkSession, data_dir: str,
