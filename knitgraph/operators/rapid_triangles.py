@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knitgraph.operators.degrees import oriented_edges
+from knitgraph.operators.structure import _cut
 
 
 def rapid_triangles(starts: DataFrame, within_seconds: int) -> DataFrame:
@@ -17,6 +18,8 @@ def rapid_triangles(starts: DataFrame, within_seconds: int) -> DataFrame:
     joined only if they started close enough to each other, so wedges that took too long are never
     built, and degree order keeps hubs from having many.
     """
+    # Read several times below: starts are worked out from all events.
+    starts = _cut(starts.select("u", "v", "start"))
     limit = within_seconds * 1_000_000
 
     def micros(start: Column) -> Column:
@@ -25,7 +28,7 @@ def rapid_triangles(starts: DataFrame, within_seconds: int) -> DataFrame:
     oriented = oriented_edges(starts, keep_degree=True).select(
         "src", "dst", F.struct("dst_degree", "dst").alias("rank"),
         F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v"))
-    edges = oriented.join(starts, ["u", "v"]).select("src", "dst", "rank", "start")
+    edges = _cut(oriented.join(starts, ["u", "v"]).select("src", "dst", "rank", "start"))
     near = edges.select(F.col("src").alias("low"), F.col("dst").alias("mid"), F.col("rank").alias("mid_rank"),
                         F.col("start").alias("to_mid"))
     far = edges.select(F.col("src").alias("low"), F.col("dst").alias("top"), F.col("rank").alias("top_rank"),

@@ -49,3 +49,10 @@ def test_against_brute_force_with_a_hub(spark):
                 want.append((*corners, *[START + datetime.timedelta(seconds=at[s][0]) for s in (first, last)], introducer, contact))
     assert len(want) > 20
     assert_same_rows(rapid_triangles(linked(spark, adds), 20).collect(), want)
+
+
+def test_starts_are_worked_out_once(spark, tmp_path):
+    linked(spark, [(1, 2, 0), (2, 3, 5), (3, 1, 10)]).write.parquet(str(tmp_path / "starts"))
+    found = rapid_triangles(spark.read.parquet(str(tmp_path / "starts")), 10)
+    assert found.inputFiles() == []  # what is left to do doesn't go back to the stored rows
+    assert names(found) == [(2, 1)]
