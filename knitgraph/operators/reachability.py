@@ -16,6 +16,14 @@ from pyspark.sql import functions as F
 from knitgraph.operators.structure import _cut
 
 
+def _held_by(arcs: DataFrame, end: str) -> DataFrame:
+    """The arcs kept in place by one end, so that rounds which join on it don't move them again."""
+    parts = int(arcs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    held = arcs.repartition(parts, end).sortWithinPartitions(end).persist()
+    held.count()  # Spark sees how rows are partitioned only once they are there.
+    return held
+
+
 def _inside(arcs: DataFrame) -> DataFrame:
     """Arcs whose tail has an arc into it and whose head has one out of it: no others can
     lie on a cycle."""
@@ -28,12 +36,14 @@ def _smallest_ancestors(arcs: DataFrame) -> DataFrame:
     """``(vertex, colour)``: the smallest id that reaches each vertex, itself included."""
     colours = _cut(arcs.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
                    .select("vertex", F.col("vertex").alias("colour"), F.lit(True).alias("changed")))
+    arcs = _held_by(arcs, "src")
     while not colours.where("changed").isEmpty():
         offers = (arcs.join(colours.where("changed").select(F.col("vertex").alias("src"), "colour"), "src")
                   .groupBy(F.col("dst").alias("vertex")).agg(F.min("colour").alias("offer")))
         colours = _cut(colours.select("vertex", "colour").join(offers, "vertex", "left").select(
             "vertex", F.least("colour", "offer").alias("colour"),
             F.coalesce(F.col("offer") < F.col("colour"), F.lit(False)).alias("changed")))
+    arcs.unpersist()
     return colours.select("vertex", "colour")
 
 
@@ -41,12 +51,13 @@ def _reaching_back(arcs: DataFrame) -> DataFrame:
     """``(vertex, component)``: vertices that reach the id their ``colour`` names over ``arcs``,
     which join vertices of one colour only."""
     frontier = _cut(arcs.select(F.col("colour").alias("vertex"), F.col("colour").alias("component")).distinct())
-    reached = frontier
+    reached, arcs = frontier, _held_by(arcs, "dst")
     while True:
         step = (arcs.join(frontier.select(F.col("vertex").alias("dst")), "dst")
                 .select(F.col("src").alias("vertex"), F.col("colour").alias("component")).distinct())
         frontier = _cut(step.join(reached.select("vertex"), "vertex", "left_anti"))
         if frontier.isEmpty():
+            arcs.unpersist()
             return reached
         reached = reached.unionByName(frontier)
 
