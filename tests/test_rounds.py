@@ -9,6 +9,7 @@ from graphs import edges_df
 from knitgraph.operators import structure as ST
 from knitgraph.operators.degrees import degrees
 from knitgraph.operators.edges import both_directions
+from knitgraph.operators.triangles import closing_sets
 from knitgraph.plans import edge_jobs
 
 
@@ -53,3 +54,14 @@ def test_neighbor_degrees_split_a_hub_over_tasks(spark, monkeypatch):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lists_sent_along_edges_are_not_sorted(spark):
+    edges = edges_df(spark, [(1, 2), (1, 3), (2, 3), (3, 4)])
+    found = closing_sets(edges)
+    assert [sorted([r.low, r.mid, *r.tops]) for r in found.collect()] == [[1, 2, 3]]
+    assert "ShuffledHashJoin [mid" in _plan(found)
