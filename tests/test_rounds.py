@@ -10,6 +10,7 @@ from knitgraph.operators import structure as ST
 from knitgraph.operators.degrees import degrees
 from knitgraph.operators.edges import both_directions
 from knitgraph.operators.triangles import closing_sets
+from knitgraph.operators.wedges import group_wedges
 from knitgraph.plans import edge_jobs
 
 
@@ -65,3 +66,11 @@ def test_lists_sent_along_edges_are_not_sorted(spark):
     found = closing_sets(edges)
     assert [sorted([r.low, r.mid, *r.tops]) for r in found.collect()] == [[1, 2, 3]]
     assert "ShuffledHashJoin [mid" in _plan(found)
+
+
+def test_wedges_are_shuffled_before_they_are_grouped(spark):
+    wedges = spark.createDataFrame([(1, 2, 9), (1, 2, 7), (1, 3, 7), (1, 2, 9)], "u bigint, v bigint, center bigint")
+    found = group_wedges(wedges)
+    assert sorted(map(tuple, found.collect())) == [(1, 2, [7, 9]), (1, 3, [7])]
+    plan = _plan(found).split("Initial Plan")[-1]
+    assert plan.count("Exchange") == 1 and plan.rindex("collect_set") < plan.index("Exchange")
