@@ -74,3 +74,18 @@ def test_wedges_are_shuffled_before_they_are_grouped(spark):
     assert sorted(map(tuple, found.collect())) == [(1, 2, [7, 9]), (1, 3, [7])]
     plan = _plan(found).split("Initial Plan")[-1]
     assert plan.count("Exchange") == 1 and plan.rindex("collect_set") < plan.index("Exchange")
+
+
+def test_the_arcs_of_a_star_stay_in_many_tasks(spark):
+    star = spark.range(1, 1001, 1, 8).select(F.lit(0).cast("bigint").alias("x"), F.col("id").alias("y"))
+    arcs = star.unionByName(spark.createDataFrame([(5, 9), (5, 7)], "x bigint, y bigint"))
+    found = ST._with_smallest(arcs, busy=100)
+    assert found.where("x = 0 AND m = 1").count() == 1000
+    assert sorted(map(tuple, found.where("x = 5").collect())) == [(5, 7, 7), (5, 9, 7)]
+    assert found.where("x = 0").select(F.spark_partition_id()).distinct().count() == 8
+
+
+def test_components_are_the_same_with_busy_vertices(spark):
+    pairs = [(7, i) for i in range(20, 60)] + [(i, i + 1) for i in range(100, 130)] + [(3, 59), (-5, 115), (200, 201)]
+    found = dict(ST.connected_components(edges_df(spark, pairs), busy=10).collect())
+    assert found == {v: 3 if v < 100 and v >= 0 else 200 if v >= 200 else -5 for pair in pairs for v in pair}
